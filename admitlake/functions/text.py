@@ -27,20 +27,23 @@ def strip_chars(col: Column, chars: str) -> Column:
     return F.regexp_replace(col, f"^{cls}+|{cls}+$", "")
 
 
+# Cased letters (upper, lower and title case), the letters title casing looks at.
+CASED = "[\\p{Lu}\\p{Ll}\\p{Lt}]"
+
+
 def title_case(col: Column) -> Column:
-    """Title case by letters: a letter is upper case when the character before it
-    is not a letter (or it comes first), otherwise lower case.
+    """Title case as ``str.title``: a cased letter is upper case when the character
+    before it is not a cased letter (or it comes first), otherwise lower case.
 
     Unlike SQL ``initcap`` this also capitalizes after hyphens, digits and
-    apostrophes ("urbana-champaign" -> "Urbana-Champaign").
+    apostrophes ("urbana-champaign" -> "Urbana-Champaign"). The text is cut into
+    runs of letters and runs of other characters, and only the first letter of
+    each letter run is raised, so every token is handled on its own.
     """
-    chars = F.split(col, "")
-    cased = F.transform(
-        chars,
-        lambda ch, i: F.when(
-            F.coalesce(F.get(chars, i - 1).rlike("\\p{L}"), F.lit(False)),
-            F.lower(ch)).otherwise(F.upper(ch)))
-    return F.when(col.isNull(), None).otherwise(F.array_join(cased, ""))
+    tokens = F.regexp_extract_all(F.lower(col), F.lit(f"({CASED}+|[^{CASED[1:-1]}]+)"), 1)
+    raised = F.transform(tokens, lambda t: F.when(
+        t.rlike(f"^{CASED}"), F.concat(F.upper(F.substring(t, 1, 1)), F.substring(t, 2, 1 << 30))).otherwise(t))
+    return F.array_join(raised, "")
 
 
 def lower_of(col: Column) -> Column:

@@ -38,3 +38,18 @@ def dedupe_applicants(spark: SparkSession, folder: str, output: str | None = Non
     path = output or fresh_path(spark, "deduplicated_applicants")
     I.dedupe_applicants(read_table(spark, folder, "applicants")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# A statement a user might run against the stored table: applications per term and degree.
+EXAMPLE_STATEMENT = """
+SELECT term, degree, count(*) AS applications
+FROM applicants
+GROUP BY term, degree
+"""
+
+
+def query_applicants(spark: SparkSession, folder: str, statement: str = EXAMPLE_STATEMENT) -> DataFrame:
+    """Run ``statement`` (any Spark SQL) against the folder's applicants table."""
+    from ..sources.applicants_table import query_applicants as run
+    from ..sources.tables import table_path
+    return run(spark, table_path(folder, "applicants"), statement)

@@ -18,8 +18,8 @@ from ..plans.refresh import load_new_rows, new_rows
 from ..schemas import APPLICANT_COLUMNS
 from ..sources import applicants_table as A
 
-PAGES_SCHEMA = ("fetch_id bigint, crawl_id bigint, page bigint, fetched_at timestamp, "
-                "landed_at timestamp, html string")
+PAGES_SCHEMA = ("fetch_id bigint, crawl_id bigint, page bigint, fetched_at timestamp_ntz, "
+                "landed_at timestamp_ntz, html string")
 
 
 def refresh_batch(batch: DataFrame, table_path: str, universities: DataFrame, programs: DataFrame,
