@@ -270,16 +270,16 @@ def filter_valid_scores(applicants: DataFrame) -> DataFrame:
 # half-up of n / d at 2 decimals is (200 * n + d) // (2 * d) / 100.
 ACCEPTANCE_BY_TERM_SQL = """
 SELECT term, count(*) AS applications,
-       CAST(count_if(lower(status) LIKE '%accepted%') AS BIGINT) AS acceptances,
-       ((20000 * CAST(count_if(lower(status) LIKE '%accepted%') AS BIGINT) + count(*)) // (2 * count(*))) / 100.0
+       CAST(count_if(coalesce(lower(status) LIKE '%accepted%', false)) AS BIGINT) AS acceptances,
+       ((20000 * CAST(count_if(coalesce(lower(status) LIKE '%accepted%', false)) AS BIGINT) + count(*)) // (2 * count(*))) / 100.0
          AS acceptance_percentage
 FROM applicants GROUP BY term
 """
 
 ACCEPTANCE_BY_UNIVERSITY_ORIGIN_SQL = """
 SELECT llm_generated_university, us_or_international, count(*) AS total_applications,
-       CAST(count_if(lower(status) LIKE '%accepted%') AS BIGINT) AS acceptances,
-       ((20000 * CAST(count_if(lower(status) LIKE '%accepted%') AS BIGINT) + count(*)) // (2 * count(*))) / 100.0
+       CAST(count_if(coalesce(lower(status) LIKE '%accepted%', false)) AS BIGINT) AS acceptances,
+       ((20000 * CAST(count_if(coalesce(lower(status) LIKE '%accepted%', false)) AS BIGINT) + count(*)) // (2 * count(*))) / 100.0
          AS acceptance_rate
 FROM applicants
 WHERE llm_generated_university IS NOT NULL AND us_or_international IS NOT NULL AND status IS NOT NULL
@@ -289,7 +289,7 @@ GROUP BY 1, 2 HAVING count(*) >= 5
 ACCEPTANCE_RATE_GAP_SQL = """
 WITH g AS (
   SELECT llm_generated_university AS u, us_or_international AS o,
-         (20000 * CAST(count_if(lower(status) LIKE '%accepted%') AS BIGINT) + count(*)) // (2 * count(*)) AS h
+         (20000 * CAST(count_if(coalesce(lower(status) LIKE '%accepted%', false)) AS BIGINT) + count(*)) // (2 * count(*)) AS h
   FROM applicants
   WHERE llm_generated_university IS NOT NULL AND us_or_international IS NOT NULL AND status IS NOT NULL
   GROUP BY 1, 2 HAVING count(*) >= 5)
@@ -303,19 +303,19 @@ ORDER BY rate_difference DESC NULLS FIRST, llm_generated_university
 """
 
 TERM_APPLICATION_COUNT_SQL = """
-SELECT CAST(count_if(term = 'Fall 2025') AS BIGINT) AS applications FROM applicants
+SELECT CAST(count_if(coalesce(term = 'Fall 2025', false)) AS BIGINT) AS applications FROM applicants
 """
 
 INTERNATIONAL_PERCENTAGE_SQL = """
 SELECT CASE WHEN count(*) > 0 THEN
-  ((20000 * CAST(count_if(us_or_international = 'International') AS BIGINT) + count(*)) // (2 * count(*))) / 100.0
+  ((20000 * CAST(count_if(coalesce(us_or_international = 'International', false)) AS BIGINT) + count(*)) // (2 * count(*))) / 100.0
   END AS international_percentage
 FROM applicants
 """
 
 TERM_ACCEPTANCE_PERCENTAGE_SQL = """
 SELECT CASE WHEN count(*) > 0 THEN
-  ((20000 * CAST(count_if(lower(status) LIKE '%accepted%') AS BIGINT) + count(*)) // (2 * count(*))) / 100.0
+  ((20000 * CAST(count_if(coalesce(lower(status) LIKE '%accepted%', false)) AS BIGINT) + count(*)) // (2 * count(*))) / 100.0
   END AS acceptance_percentage
 FROM applicants WHERE term = 'Fall 2025'
 """

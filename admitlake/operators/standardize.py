@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.similarity import similarity
 from ..functions.sizing import bounded_broadcast
 from ..functions.text import collapse_ws, full_match_ci, lower_of, strip_chars, strip_ws, title_case
-from ..session import ship_package
+from ..session import materialize, ship_package
 from ..sources.dictionaries import clean_names
 
 UNIVERSITY_CUTOFF = 0.86
@@ -174,7 +174,7 @@ def standardize_texts(texts: DataFrame, universities: DataFrame, programs: DataF
                       column: str = "program_text") -> DataFrame:
     """(program_text, llm_generated_program, llm_generated_university) per distinct text
     by the rules alone: split, then conform each part to its dictionary."""
-    split = split_program_university(texts, column)
+    split = materialize(split_program_university(texts, column), "split_names")
     progs = normalize_program(split.select(F.col("program").alias("name")), programs)
     unis = normalize_university(split.select(F.col("university").alias("name")), universities)
     return (split.join(progs.withColumnRenamed("name", "program"), "program", "left")

@@ -16,7 +16,7 @@ from ..operators import incremental as I
 from ..operators.exports import DECIMAL_TEXT
 from ..operators.standardize import standardize_texts
 from ..schemas import APPLICANT_COLUMNS, EXTRACTED_COLUMNS, SCORE_COLUMNS
-from ..session import fresh_path
+from ..session import fresh_path, materialize
 from ..sources import applicants_table as A
 
 
@@ -79,7 +79,7 @@ def refresh(spark: SparkSession, pages: DataFrame, table_path: str, universities
     known = I.known_result_ids(stored)
     kept = I.select_pages_until_stale(pages, known, stale_run)
     fetches = pages.join(kept, ["crawl_id", "page"], "left_semi")
-    records = X.extract_applicants(fetches, keep=["crawl_id", "page"])
+    records = materialize(X.extract_applicants(fetches, keep=["crawl_id", "page"]), "refresh_records")
     rows, quarantined = new_rows(records, stored, universities, programs,
                                  ["crawl_id", "page", "fetch_id", "head_pos"])
     quarantined.write.mode("append").parquet(quarantine_path)
@@ -91,7 +91,7 @@ def full_crawl_enrich(spark: SparkSession, pages: DataFrame, universities: DataF
     """Extract every fetched page, standardize every record, write enriched JSON Lines
     with the fourteen record keys, and return the records read back."""
     from ..sources.sinks import write_jsonl
-    records = X.extract_applicants(pages)
+    records = materialize(X.extract_applicants(pages), "crawl_records")
     names = standardize_texts(records.select(F.coalesce(F.col("program"), F.lit("")).alias("program_text")),
                               universities, programs)
     enriched = records.join(names, F.coalesce(records["program"], F.lit("")) == names["program_text"], "left")

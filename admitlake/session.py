@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here is written for: adaptive execution re-plans joins and
 # shuffle sizes at run time (and splits skewed join partitions), the session time
@@ -97,3 +97,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("admitlake", os.path.relpath(full, root)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared work folder and read it back.
+
+    Used where a costly intermediate result (parsed pages, split names) feeds
+    several branches of a plan: the branches then scan the written table instead
+    of recomputing it, and the lineage is cut, so a lost executor only costs a
+    rescan of the written files.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import extract as X
 from ..plans.refresh import load_new_rows, new_rows
 from ..schemas import APPLICANT_COLUMNS
+from ..session import materialize
 from ..sources import applicants_table as A
 
 PAGES_SCHEMA = ("fetch_id bigint, crawl_id bigint, page bigint, fetched_at timestamp_ntz, "
@@ -27,7 +28,8 @@ def refresh_batch(batch: DataFrame, table_path: str, universities: DataFrame, pr
     """Load the new results of one micro-batch of landed pages."""
     spark = batch.sparkSession
     stored = A.read_table(spark, table_path)
-    records = X.extract_applicants(batch, keep=["landed_at", "crawl_id", "page"])
+    records = materialize(X.extract_applicants(batch, keep=["landed_at", "crawl_id", "page"]),
+                          "stream_records")
     rows, quarantined = new_rows(records, stored, universities, programs,
                                  ["landed_at", "fetch_id", "head_pos"])
     quarantined.write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch}")
