@@ -27,23 +27,25 @@ def strip_chars(col: Column, chars: str) -> Column:
     return F.regexp_replace(col, f"^{cls}+|{cls}+$", "")
 
 
-# Cased letters (upper, lower and title case), the letters title casing looks at.
-CASED = "[\\p{Lu}\\p{Ll}\\p{Lt}]"
-
-
 def title_case(col: Column) -> Column:
-    """Title case as ``str.title``: a cased letter is upper case when the character
-    before it is not a cased letter (or it comes first), otherwise lower case.
+    """Title case by letters: a letter is upper case when the character before it
+    is not a letter (or it comes first), otherwise lower case.
 
     Unlike SQL ``initcap`` this also capitalizes after hyphens, digits and
     apostrophes ("urbana-champaign" -> "Urbana-Champaign"). The text is cut into
-    runs of letters and runs of other characters, and only the first letter of
-    each letter run is raised, so every token is handled on its own.
+    runs of letters and runs of other characters; each letter run gets its first
+    letter raised and the rest lowered, so every token is handled on its own. A
+    letter whose upper case is longer than one character ("ß") stays as it is,
+    so the length of the text never changes.
     """
-    tokens = F.regexp_extract_all(F.lower(col), F.lit(f"({CASED}+|[^{CASED[1:-1]}]+)"), 1)
-    raised = F.transform(tokens, lambda t: F.when(
-        t.rlike(f"^{CASED}"), F.concat(F.upper(F.substring(t, 1, 1)), F.substring(t, 2, 1 << 30))).otherwise(t))
-    return F.array_join(raised, "")
+    tokens = F.regexp_extract_all(col, F.lit("(\\p{L}+|\\P{L}+)"), 1)
+
+    def case(t: Column) -> Column:
+        first = F.substring(t, 1, 1)
+        up = F.when(F.length(F.upper(first)) == 1, F.upper(first)).otherwise(first)
+        return F.when(t.rlike("^\\p{L}"), F.concat(up, F.lower(F.substring(t, 2, 1 << 30)))).otherwise(t)
+
+    return F.array_join(F.transform(tokens, case), "")
 
 
 def lower_of(col: Column) -> Column:
