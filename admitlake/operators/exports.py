@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import strip_ws
 from ..schemas import APPLICANT_COLUMNS, MASTER_KEYS, MASTER_MARKERS, SCORE_COLUMNS, STANDARD_KEYS
+from ..session import spread
 from .replies import STRICT_JSON, is_object, single_json_value
 
 UTF8 = "UTF-8"
@@ -69,7 +70,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     without a 'rows' key, or when the text is not one JSON document.
     """
     _enc, text = decode_content(F.col("content"))
-    base = files.select("file_id", text.alias("text"))
+    base = spread(files.select("file_id", "content")).select("file_id", text.alias("text"))
     lines = _lines(F.col("text"))
     first = F.get(F.filter(lines, lambda line: strip_ws(line) != ""), 0)
     first_val = single_json_value(strip_ws(first))
@@ -123,7 +124,8 @@ def read_json_records(files: DataFrame) -> DataFrame:
     arr = F.from_json(doc, T.ArrayType(T.VariantType()), STRICT_JSON)
     rows = F.from_json(doc, T.StructType([T.StructField("rows", T.ArrayType(T.VariantType()))]), STRICT_JSON)["rows"]
     elements = F.when(kind == "array", arr).when(kind == "object", rows)
-    exploded = files.select("file_id", F.posexplode(elements).alias("pos", "rec")).where(is_object(F.col("rec")))
+    exploded = (spread(files.select("file_id", "content"))
+                .select("file_id", F.posexplode(elements).alias("pos", "rec")).where(is_object(F.col("rec"))))
     return exploded.select("file_id", F.col("pos").cast("int"), F.size(_keys(F.col("rec"))).alias("n_keys"),
                            _string_or_null(F.col("rec"), "program").alias("program"),
                            _string_or_null(F.col("rec"), "url").alias("url"))
@@ -138,7 +140,7 @@ def read_jsonl_records(files: DataFrame) -> DataFrame:
     numbered = F.transform(_lines(text), lambda line, i: F.struct((i + 1).alias("line_no"),
                                                                   strip_ws(line).alias("line")))
     kept = F.filter(numbered, lambda x: x["line"] != "")
-    exploded = files.select("file_id", F.inline(kept))
+    exploded = spread(files.select("file_id", "content")).select("file_id", F.inline(kept))
     parsed = exploded.select("file_id", "line_no", single_json_value(F.col("line")).alias("rec")) \
         .where(is_object(F.col("rec")))
     return parsed.select("file_id", F.col("line_no").cast("int"), F.size(_keys(F.col("rec"))).alias("n_keys"),
@@ -151,7 +153,7 @@ def flatten_page_records(files: DataFrame) -> DataFrame:
     _enc, text = decode_content(F.col("content"))
     doc = _document(text)
     arr = F.when(strip_ws(doc).startswith("["), F.from_json(doc, T.ArrayType(T.VariantType()), STRICT_JSON))
-    grouped = files.select("file_id", arr.alias("arr")).where(
+    grouped = spread(files.select("file_id", "content")).select("file_id", arr.alias("arr")).where(
         F.exists("arr", lambda v: F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))))
     groups = grouped.select("file_id", F.posexplode("arr").alias("group_pos", "group")).where(
         F.schema_of_variant(F.col("group")).startswith("ARRAY"))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions.html_rows import table_rows
 from ..functions.text import strip_ws
-from ..session import ship_package
+from ..session import ship_package, spread
 
 SITE_PREFIX = "https://results.example"
 
@@ -80,7 +80,7 @@ def page_rows(pages: DataFrame, carry: list[str] | str = "fetch_id", detail: boo
     carry = [carry] if isinstance(carry, str) else list(carry)
     ship_package(pages.sparkSession)
     schema = T.StructType([pages.schema[c] for c in carry] + [T.StructField("rows", ROWS)])
-    return pages.select(*carry, "html").mapInArrow(_parse_batches(carry, detail), schema)
+    return spread(pages.select(*carry, "html")).mapInArrow(_parse_batches(carry, detail), schema)
 
 
 def _run_offsets(rows: Column) -> Column:

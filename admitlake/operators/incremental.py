@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import link_result_id, stored_result_id
 from ..schemas import APPLICANT_COLUMNS
+from ..session import spread
 
 # Markup whose links are not links: HTML comments and script bodies.
 NON_MARKUP = "(?is)<!--.*?-->|<script\\b[^>]*>.*?</script\\s*>"
@@ -35,7 +36,7 @@ def linked_ids(html: Column) -> Column:
 
 def page_result_ids(pages: DataFrame, key: str = "fetch_id") -> DataFrame:
     """(key, result_id) for every distinct result linked from each page."""
-    return pages.select(key, F.explode(linked_ids(F.col("html"))).alias("result_id"))
+    return spread(pages.select(key, "html")).select(key, F.explode(linked_ids(F.col("html"))).alias("result_id"))
 
 
 def new_result_ids(pages: DataFrame, known: DataFrame, key: str = "fetch_id") -> DataFrame:

@@ -44,7 +44,9 @@ def new_rows(records: DataFrame, stored: DataFrame, universities: DataFrame, pro
     with_id = (good.where(rid.isNotNull()).groupBy(rid.alias("result_id"))
                .agg(F.min_by(row, first).alias("r"))
                .join(I.known_result_ids(stored), "result_id", "left_anti").select("r.*"))
-    stored_facts = stored.select(*EXTRACTED_COLUMNS).distinct()
+    # Only stored rows without a result id can equal such a record (the url is one of
+    # the twelve fields), so the rest of the table never enters this join.
+    stored_facts = stored.where(stored_result_id(F.col("url")).isNull()).select(*EXTRACTED_COLUMNS)
     cond = [good[c].eqNullSafe(stored_facts[c]) for c in EXTRACTED_COLUMNS]
     without = (good.where(rid.isNull()).select(*EXTRACTED_COLUMNS).distinct()
                .join(stored_facts, cond, "left_anti"))

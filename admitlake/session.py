@@ -111,3 +111,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over at least as many partitions as the cluster has cores.
+
+    Heavy per-row work (HTML tokenizing, JSON parsing of whole files) is only as
+    parallel as its input. A table stored as one file with one row group is read
+    by one task, so such an input is dealt out round-robin first; an input that
+    already has enough partitions (any large table) is left as it is and costs
+    no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
