@@ -78,27 +78,35 @@ def university_title(col: Column) -> Column:
     return lower_of(title_case(col))
 
 
-def split_columns(text: Column) -> tuple[Column, Column]:
-    """Rule split of "program, university" free text into (program, university).
+def with_split(df: DataFrame, text: str, program: str = "program", university: str = "university") -> DataFrame:
+    """``df`` with the rule split of column ``text`` added as ``program`` and ``university``.
 
     White space runs become one space, the text is stripped of spaces and then
     of commas at both ends, split on ",", " at " or " @ ", parts are stripped and
     empty ones dropped; the first two parts are kept. The university part gets
     the McGill and UBC expansions, both are title-cased (universities with
-    "of"), and a missing university becomes "Unknown".
+    "of"), and a missing university becomes "Unknown". NULL is taken as ''.
+
+    The steps are separate projections, so the optimizer keeps each costly
+    intermediate (the cleaned text, its parts) as one column instead of
+    inlining it into every expression that reads it.
     """
-    s = strip_chars(strip_ws(collapse_ws(F.coalesce(text, F.lit("")))), ",")
+    cols = df.columns
+    s = strip_chars(strip_ws(collapse_ws(F.coalesce(F.col(text), F.lit("")))), ",")
     parts = F.filter(F.transform(F.split(s, SPLIT_PATTERN), strip_ws), lambda p: p != "")
-    program = F.coalesce(F.get(parts, 0), F.lit(""))
-    uni = _first_alias(F.coalesce(F.get(parts, 1), F.lit("")), SPLIT_UNIVERSITY_EXPANSIONS)
-    return title_case(program), F.when(uni == "", F.lit(UNKNOWN)).otherwise(university_title(uni))
+    staged = df.select(*cols, parts.alias("_parts"))
+    staged = staged.select(*cols, F.coalesce(F.get("_parts", 0), F.lit("")).alias("_p"),
+                           F.coalesce(F.get("_parts", 1), F.lit("")).alias("_u"))
+    staged = staged.select(*cols, "_p", _first_alias(F.col("_u"), SPLIT_UNIVERSITY_EXPANSIONS).alias("_u"))
+    return staged.select(*cols, title_case(F.col("_p")).alias(program),
+                         F.when(F.col("_u") == "", F.lit(UNKNOWN)).otherwise(university_title(F.col("_u")))
+                         .alias(university))
 
 
 def split_program_university(texts: DataFrame, column: str = "program_text") -> DataFrame:
     """(program_text, program, university) per distinct text, NULL taken as ''."""
     distinct = texts.select(F.coalesce(F.col(column), F.lit("")).alias("program_text")).distinct()
-    program, uni = split_columns(F.col("program_text"))
-    return distinct.select("program_text", program.alias("program"), uni.alias("university"))
+    return with_split(distinct, "program_text")
 
 
 def best_matches(names: DataFrame, dictionary: DataFrame, cutoff: float) -> DataFrame:
