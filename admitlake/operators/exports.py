@@ -247,10 +247,10 @@ def coerce_and_check(files: DataFrame) -> DataFrame:
     return recs.select("file_id", "pos", F.col("reason").isNull().alias("accepted"), "reason", *SCORE_COLUMNS)
 
 
-def quarantine(files: DataFrame) -> DataFrame:
+def quarantine(files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """(file_id, reason, pos, line_no): rejected records, malformed JSON Lines lines and
-    files without any record."""
-    parsed = parse_files(files)
+    files without any record. ``parsed`` is ``parse_files(files)`` when already at hand."""
+    parsed = parse_files(files) if parsed is None else parsed
     rejected = _explode_checked(checked_records(parsed)).where(F.col("reason").isNotNull()).select(
         "file_id", "reason", "pos", F.lit(None).cast("int").alias("line_no"))
     malformed = parsed.select("file_id", F.explode(F.filter("lines", lambda x: ~is_object(x["value"]))).alias("x")) \
@@ -266,7 +266,8 @@ class RejectedRecords(ValueError):
     """A batch held records that fail the key or score checks."""
 
 
-def accepted_batch(files: DataFrame, first_key: Column | int, on_reject: str = "fail") -> DataFrame:
+def accepted_batch(files: DataFrame, first_key: Column | int, on_reject: str = "fail",
+                   parsed: DataFrame | None = None) -> DataFrame:
     """Accepted records as applicants rows with keys ``first_key``, ``first_key`` + 1, ...
     in order of (file_id, pos).
 
@@ -276,7 +277,7 @@ def accepted_batch(files: DataFrame, first_key: Column | int, on_reject: str = "
     ``on_reject='fail'`` any rejected record raises before anything is returned;
     ``'skip'`` leaves the rejects out.
     """
-    checked = checked_records(parse_files(files)).persist()
+    checked = checked_records(parse_files(files) if parsed is None else parsed).persist()
     if on_reject == "fail":
         if checked.where(F.col("reason").isNotNull()).limit(1).count():
             checked.unpersist()
