@@ -23,6 +23,9 @@ DEFAULT_TERM = "Fall 2025"
 DOMESTIC = "American"
 INTERNATIONAL = "International"
 MIN_GROUP = 5
+# The universities the two dashboard counts ask about by default.
+DEGREE_COUNT_UNIVERSITY = "Johns Hopkins University"
+ACCEPTANCE_COUNT_UNIVERSITY = "Georgetown"
 
 
 def _contains_ci(col, text: str):
@@ -95,7 +98,7 @@ def accepted_average_gpa(applicants: DataFrame, term: str = DEFAULT_TERM) -> Dat
     return rows.agg(mean2(valid_score(F.col("gpa"), SCORE_BOUNDS["gpa"])).alias("average_gpa"))
 
 
-def university_degree_count(applicants: DataFrame, university: str,
+def university_degree_count(applicants: DataFrame, university: str = DEGREE_COUNT_UNIVERSITY,
                             degree: str = "Masters", any_case: bool = False) -> DataFrame:
     """Rows whose university contains ``university`` (any case) with the given degree."""
     cond = _contains_ci(F.col("llm_generated_university"), university) & \
@@ -103,7 +106,8 @@ def university_degree_count(applicants: DataFrame, university: str,
     return applicants.agg(F.count_if(cond).cast("bigint").alias("applications"))
 
 
-def university_acceptance_count(applicants: DataFrame, university: str, year: str = "2025",
+def university_acceptance_count(applicants: DataFrame, university: str = ACCEPTANCE_COUNT_UNIVERSITY,
+                                year: str = "2025",
                                 degree: str = "PhD", any_case: bool = False) -> DataFrame:
     """Accepted applications to ``university`` in terms containing ``year`` for ``degree``."""
     cond = (_contains_ci(F.col("llm_generated_university"), university)
@@ -157,7 +161,8 @@ def gpa_by_degree_and_outcome(applicants: DataFrame) -> DataFrame:
             .orderBy("degree", "admission_status"))
 
 
-def dashboard_summary(applicants: DataFrame, university_a: str, university_b: str,
+def dashboard_summary(applicants: DataFrame, university_a: str = DEGREE_COUNT_UNIVERSITY,
+                      university_b: str = ACCEPTANCE_COUNT_UNIVERSITY,
                       term: str = DEFAULT_TERM, domestic_label: str = DOMESTIC,
                       international_label: str = INTERNATIONAL, degree_a: str = "Masters",
                       year: str = "2025", degree_b: str = "PhD") -> DataFrame:
@@ -254,6 +259,25 @@ def gpa_quantiles_by_degree(applicants: DataFrame, accuracy: int = 10000) -> Dat
                     F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")))
 
 
+def program_acceptance_by_degree(applicants: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
+    """Applications, acceptance percentage and mean valid GPA per standardized program and
+    degree, for groups of at least ``min_group`` rows (NULL program or degree dropped).
+
+    The program-side twin of the per-university acceptance report, ordered by
+    applications descending, then program and degree.
+    """
+    rows = applicants.where(F.col("llm_generated_program").isNotNull() & F.col("degree").isNotNull())
+    groups = (rows.groupBy("llm_generated_program", "degree")
+              .agg(F.count(F.lit(1)).alias("applications"),
+                   F.count_if(is_accepted(F.col("status"))).cast("bigint").alias("acceptances"),
+                   mean2(valid_score(F.col("gpa"), SCORE_BOUNDS["gpa"])).alias("average_gpa"))
+              .where(F.col("applications") >= min_group))
+    return (groups.select("llm_generated_program", "degree", "applications", "acceptances",
+                          percentage(F.col("acceptances"), F.col("applications")).alias("acceptance_percentage"),
+                          "average_gpa")
+            .orderBy(F.col("applications").desc(), "llm_generated_program", "degree"))
+
+
 def classify_status(applicants: DataFrame) -> DataFrame:
     """Decision class of every row."""
     return applicants.select("p_id", admission_class(F.col("status")).alias("admission_status"))
@@ -393,3 +417,18 @@ SELECT result_id, count(*) AS copies, min(p_id) AS first_p_id, max(p_id) AS last
                        gre_aw, degree, llm_generated_program, llm_generated_university)) = 1 AS identical
 FROM r WHERE result_id IS NOT NULL GROUP BY result_id HAVING count(*) >= 2
 """
+
+PROGRAM_ACCEPTANCE_BY_DEGREE_SQL = """
+SELECT llm_generated_program, degree, count(*) AS applications,
+       CAST(count_if(coalesce(lower(status) LIKE '%accepted%', false)) AS BIGINT) AS acceptances,
+       ((20000 * CAST(count_if(coalesce(lower(status) LIKE '%accepted%', false)) AS BIGINT) + count(*))
+         // (2 * count(*))) / 100.0 AS acceptance_percentage,
+       CASE WHEN count(CASE WHEN gpa <= 5 AND gpa >= 0 THEN 1 END) > 0 THEN
+         ((CAST(sum(CASE WHEN gpa <= 5 AND gpa >= 0 THEN round(gpa * 1000000) END) AS HUGEINT)
+           + 5000 * count(CASE WHEN gpa <= 5 AND gpa >= 0 THEN 1 END))
+          // (10000 * count(CASE WHEN gpa <= 5 AND gpa >= 0 THEN 1 END))) / 100.0 END AS average_gpa
+FROM applicants
+WHERE llm_generated_program IS NOT NULL AND degree IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) >= 5
+ORDER BY applications DESC, llm_generated_program, degree
+"""

@@ -97,3 +97,7 @@ def classify_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_valid_scores(spark: SparkSession, folder: str) -> DataFrame:
     return R.filter_valid_scores(_applicants(spark, folder))
+
+
+def program_acceptance_by_degree(spark: SparkSession, folder: str) -> DataFrame:
+    return R.program_acceptance_by_degree(_applicants(spark, folder))

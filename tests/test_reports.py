@@ -25,6 +25,7 @@ CASES = [
     ("score_outlier_report", R.score_outlier_report, R.SCORE_OUTLIER_REPORT_SQL, False),
     ("classify_status", R.classify_status, R.CLASSIFY_STATUS_SQL, False),
     ("filter_valid_scores", R.filter_valid_scores, R.FILTER_VALID_SCORES_SQL, False),
+    ("program_acceptance_by_degree", R.program_acceptance_by_degree, R.PROGRAM_ACCEPTANCE_BY_DEGREE_SQL, True),
 ]
 
 
