@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ids import stored_result_id
+from ..functions.sizing import bounded_broadcast
 from ..operators import extract as X
 from ..operators import incremental as I
 from ..operators.exports import DECIMAL_TEXT
@@ -21,14 +22,16 @@ from ..sources import applicants_table as A
 
 
 def new_rows(records: DataFrame, stored: DataFrame, universities: DataFrame, programs: DataFrame,
-             order: list[str]) -> tuple[DataFrame, DataFrame]:
+             order: list[str], known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(rows to load, quarantined records) from extracted ``records``.
 
     ``order`` names the record columns that say which of two records came first.
     A record is dropped when its result id is stored or was taken by an earlier
     record; a record without an id when its twelve fields equal a stored row's or
-    an earlier record's (NULLs equal). Scores must be decimal text.
+    an earlier record's (NULLs equal). Scores must be decimal text. ``known`` is
+    ``known_result_ids(stored)`` when already at hand.
     """
+    known = I.known_result_ids(stored) if known is None else known
     bad = None
     for c in SCORE_COLUMNS:
         b = F.col(c).isNotNull() & ~F.col(c).rlike(DECIMAL_TEXT)
@@ -43,7 +46,7 @@ def new_rows(records: DataFrame, stored: DataFrame, universities: DataFrame, pro
     row = F.struct(*EXTRACTED_COLUMNS)
     with_id = (good.where(rid.isNotNull()).groupBy(rid.alias("result_id"))
                .agg(F.min_by(row, first).alias("r"))
-               .join(I.known_result_ids(stored), "result_id", "left_anti").select("r.*"))
+               .join(known, "result_id", "left_anti").select("r.*"))
     # Only stored rows without a result id can equal such a record (the url is one of
     # the twelve fields), so the rest of the table never enters this join.
     stored_facts = stored.where(stored_result_id(F.col("url")).isNull()).select(*EXTRACTED_COLUMNS)
@@ -78,12 +81,15 @@ def refresh(spark: SparkSession, pages: DataFrame, table_path: str, universities
     same pages adds nothing.
     """
     stored = A.read_table(spark, table_path)
-    known = I.known_result_ids(stored)
-    kept = I.select_pages_until_stale(pages, known, stale_run)
-    fetches = pages.join(kept, ["crawl_id", "page"], "left_semi")
+    # Known ids are read by the page selection and by the final anti join; the kept
+    # (crawl, page) pairs are one small row per page, so pages are filtered against
+    # them without moving any HTML.
+    known = materialize(I.known_result_ids(stored), "known_ids")
+    kept = materialize(I.select_pages_until_stale(pages, known, stale_run), "kept_pages")
+    fetches = pages.join(bounded_broadcast(kept), ["crawl_id", "page"], "left_semi")
     records = materialize(X.extract_applicants(fetches, keep=["crawl_id", "page"]), "refresh_records")
     rows, quarantined = new_rows(records, stored, universities, programs,
-                                 ["crawl_id", "page", "fetch_id", "head_pos"])
+                                 ["crawl_id", "page", "fetch_id", "head_pos"], known)
     quarantined.write.mode("append").parquet(quarantine_path)
     return load_new_rows(spark, rows, table_path)
 
