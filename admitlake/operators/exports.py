@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.sizing import bounded_broadcast
 from ..functions.text import strip_ws
 from ..schemas import APPLICANT_COLUMNS, MASTER_KEYS, MASTER_MARKERS, SCORE_COLUMNS, STANDARD_KEYS
 from ..session import spread
@@ -272,10 +273,13 @@ def accepted_batch(files: DataFrame, first_key: Column | int, on_reject: str = "
     in order of (file_id, pos).
 
     Keys come from per-file counts: a running sum over the small table of
-    per-file accepted counts gives each file its offset, and records are ranked
-    within their file (a file's records already come from one row). With
-    ``on_reject='fail'`` any rejected record raises before anything is returned;
-    ``'skip'`` leaves the rejects out.
+    per-file accepted counts gives each file its offset. A file's records are
+    exploded from its one row, in order, inside one task, so numbering the
+    accepted records as they stream past (``monotonically_increasing_id`` over
+    the persisted checks) and subtracting the file's first number ranks them
+    within the file; only the one-row-per-file table moves, never the records.
+    With ``on_reject='fail'`` any rejected record raises before anything is
+    returned; ``'skip'`` leaves the rejects out.
     """
     checked = checked_records(parse_files(files) if parsed is None else parsed).persist()
     if on_reject == "fail":
@@ -284,16 +288,16 @@ def accepted_batch(files: DataFrame, first_key: Column | int, on_reject: str = "
             raise RejectedRecords("the batch holds rejected records; nothing was written")
     elif on_reject != "skip":
         raise ValueError("on_reject must be 'fail' or 'skip'")
-    good = checked.where(F.col("reason").isNull())
-    counts = good.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
-    offsets = counts.select("file_id", F.coalesce(F.sum("n").over(Window.orderBy("file_id").rowsBetween(
-        Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    good = checked.where(F.col("reason").isNull()).select("*", F.monotonically_increasing_id().alias("_seq"))
+    per_file = good.groupBy("file_id").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    offsets = per_file.select("file_id", "_first", F.coalesce(F.sum("_n").over(
+        Window.orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
     start = first_key if isinstance(first_key, Column) else F.lit(first_key)
-    rank = F.row_number().over(Window.partitionBy("file_id").orderBy("pos")) - 1
-    ranked = good.select("*", rank.alias("rank")).join(offsets, "file_id")
+    ranked = good.join(bounded_broadcast(offsets), "file_id")
     cols = {c: F.col("row")[c] for c in APPLICANT_COLUMNS if c != "p_id"}
     for c in SCORE_COLUMNS:
         cols[c] = F.col(c)
+    key = start + F.col("_before") + (F.col("_seq") - F.col("_first"))
     return ranked.select(
-        "file_id", "pos", (start + F.col("before") + F.col("rank")).cast("bigint").alias("p_id"),
+        "file_id", "pos", key.cast("bigint").alias("p_id"),
         *[cols[c].alias(c) for c in APPLICANT_COLUMNS if c != "p_id"])

@@ -289,7 +289,7 @@ def filter_valid_scores(applicants: DataFrame) -> DataFrame:
                                        for c, b in SCORE_BOUNDS.items()])
 
 
-# Reference SQL (DuckDB dialect) stating what some reports return, over a view
+# Check SQL (DuckDB dialect) stating what some reports return, over a view
 # named applicants (and university_names). Rounding is done in integers:
 # half-up of n / d at 2 decimals is (200 * n + d) // (2 * d) / 100.
 ACCEPTANCE_BY_TERM_SQL = """

@@ -97,3 +97,13 @@ def test_keyed_loads(spark):
     with pytest.raises(E.RejectedRecords):
         export_jobs.append_batch(spark, files, table, on_reject="fail")
     assert A.read_table(spark, table).count() == 4
+
+
+def test_batch_keys_follow_file_and_position_order(spark, data_dir):
+    from admitlake.sources.tables import read_table
+    files = read_table(spark, os.path.join(data_dir, "sf0.01"), "export_files")
+    got = [(r.file_id, r.pos, r.p_id) for r in E.accepted_batch(files, 7, on_reject="skip").collect()]
+    ordered = sorted((f, p) for f, p, _k in got)
+    assert sorted(got, key=lambda x: x[2]) == [(f, p, 7 + i) for i, (f, p) in enumerate(ordered)]
+    accepted = E.coerce_and_check(files).where("accepted").count()
+    assert len(got) == accepted

@@ -1,4 +1,4 @@
-"""Reports: against their reference SQL on stored tables, and hand-made edge cases."""
+"""Reports: against their check SQL on stored tables, and hand-made edge cases."""
 
 import os
 
