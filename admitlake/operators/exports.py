@@ -62,10 +62,11 @@ def parse_files(files: DataFrame) -> DataFrame:
     """One row per file with its layout and its records, still as arrays.
 
     Columns: file_id, layout ('jsonl' or 'document'), doc_kind ('array',
-    'object' or NULL), lines (JSON Lines: array of (line_no, value)), elements
-    (document: array of (pos, value) of the array or of its 'rows' array) and
-    records (array of (pos, line_no, rec) of object records, pos numbering the
-    file's records from 0).
+    'object' or NULL), lines (JSON Lines: array of (line_no, value, raw)),
+    elements (document: array of (pos, value, raw) of the array or of its
+    'rows' array) and records (array of (pos, line_no, rec, raw) of object
+    records, pos numbering the file's records from 0). ``raw`` is the JSON text
+    of the value, which keeps numbers in their written form.
 
     JSON Lines is chosen when the first non-blank line is a complete object
     without a 'rows' key, or when the text is not one JSON document.
@@ -81,30 +82,40 @@ def parse_files(files: DataFrame) -> DataFrame:
     jsonl = F.col("first_is_record") | F.col("doc").isNull()
     doc_trim = strip_ws(F.col("doc"))
     kind = F.when(doc_trim.startswith("["), "array").when(doc_trim.startswith("{"), "object")
-    arr = F.from_json(F.col("doc"), T.ArrayType(T.VariantType()), STRICT_JSON)
-    rows = F.from_json(F.col("doc"), T.StructType([T.StructField("rows", T.ArrayType(T.VariantType()))]),
-                       STRICT_JSON)["rows"]
-    elements = F.when(kind == "array", arr).when(kind == "object", rows)
+    def doc_elements(of: T.DataType) -> Column:
+        arr = F.from_json(F.col("doc"), T.ArrayType(of), STRICT_JSON)
+        rows = F.from_json(F.col("doc"), T.StructType([T.StructField("rows", T.ArrayType(of))]), STRICT_JSON)["rows"]
+        return F.when(kind == "array", arr).when(kind == "object", rows)
+
     numbered_lines = F.transform(
         _lines(F.col("text")),
         lambda line, i: F.struct((i + 1).alias("line_no"), strip_ws(line).alias("line")))
     line_values = F.transform(
         F.filter(numbered_lines, lambda x: x["line"] != ""),
-        lambda x: F.struct(x["line_no"].alias("line_no"), single_json_value(x["line"]).alias("value")))
+        lambda x: F.struct(x["line_no"].alias("line_no"), single_json_value(x["line"]).alias("value"),
+                           x["line"].alias("raw")))
     staged = with_doc.select(
         "file_id",
         F.when(jsonl, "jsonl").otherwise("document").alias("layout"),
         F.when(~jsonl, kind).alias("doc_kind"),
         F.when(jsonl, line_values).alias("lines"),
-        F.when(~jsonl, F.transform(elements, lambda v, i: F.struct(i.alias("pos"), v.alias("value"))))
+        F.when(~jsonl, doc_elements(T.VariantType())).alias("el_values"),
+        F.when(~jsonl, doc_elements(T.StringType())).alias("el_texts"))
+    staged = staged.select(
+        "file_id", "layout", "doc_kind", "lines",
+        F.transform(F.arrays_zip("el_values", "el_texts"),
+                    lambda z, i: F.struct(i.alias("pos"), z["el_values"].alias("value"), z["el_texts"].alias("raw")))
         .alias("elements"))
     from_lines = F.transform(F.filter("lines", lambda x: is_object(x["value"])),
-                             lambda x: F.struct(x["line_no"].alias("line_no"), x["value"].alias("rec")))
+                             lambda x: F.struct(x["line_no"].alias("line_no"), x["value"].alias("rec"),
+                                                x["raw"].alias("raw")))
     from_doc = F.transform(F.filter("elements", lambda x: is_object(x["value"])),
-                           lambda x: F.struct(F.lit(None).cast("int").alias("line_no"), x["value"].alias("rec")))
+                           lambda x: F.struct(F.lit(None).cast("int").alias("line_no"), x["value"].alias("rec"),
+                                              x["raw"].alias("raw")))
     recs = F.when(F.col("layout") == "jsonl", from_lines).otherwise(F.coalesce(from_doc, F.array()))
     numbered = F.transform(F.coalesce(recs, F.array()),
-                           lambda r, i: F.struct(i.alias("pos"), r["line_no"].alias("line_no"), r["rec"].alias("rec")))
+                           lambda r, i: F.struct(i.alias("pos"), r["line_no"].alias("line_no"), r["rec"].alias("rec"),
+                                                 r["raw"].alias("raw")))
     return staged.select("*", numbered.alias("records"))
 
 
@@ -173,12 +184,31 @@ def is_master_keyed(rec: Column) -> Column:
     return F.exists(F.array(*[F.lit(k) for k in MASTER_MARKERS]), lambda k: F.array_contains(keys, k))
 
 
-def _text_value(rec: Column, key: str) -> Column:
-    return F.try_variant_get(rec, f"$['{key}']", "string")
+# Record keys whose number values are read as written in the file. Degree and
+# degree cannot share one case-insensitive schema; they are read from the variant.
+TEXT_KEYS = sorted(k for k in set(STANDARD_KEYS) | set(MASTER_KEYS) if k.lower() != "degree")
+TEXT_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in TEXT_KEYS])
+
+
+def record_texts(raw: Column) -> Column:
+    """The record's values as JSON text per key (a number keeps its written digits)."""
+    return F.from_json(raw, TEXT_SCHEMA, STRICT_JSON)
+
 
+def _is_number(rec: Column, key: str) -> Column:
+    vt = F.schema_of_variant(F.variant_get(rec, f"$['{key}']", "variant"))
+    return F.coalesce(vt.isin(*_NUMBER_TYPES) | vt.startswith("DECIMAL"), F.lit(False))
 
-def _conformed_struct(rec: Column, key_map: dict[str, str]) -> Column:
-    fields = {col: _text_value(rec, src).alias(col) for src, col in key_map.items()}
+
+def _text_value(rec: Column, key: str, texts: Column | None = None) -> Column:
+    value = F.try_variant_get(rec, f"$['{key}']", "string")
+    if texts is None or key not in TEXT_KEYS:
+        return value
+    return F.when(_is_number(rec, key), texts[key]).otherwise(value)
+
+
+def _conformed_struct(rec: Column, key_map: dict[str, str], texts: Column | None = None) -> Column:
+    fields = {col: _text_value(rec, src, texts).alias(col) for src, col in key_map.items()}
     return F.struct(*[fields[c] for c in APPLICANT_COLUMNS if c != "p_id"])
 
 
@@ -196,8 +226,12 @@ def _score_check(rec: Column, key: str) -> tuple[Column, Column]:
     return value, ~(is_null | is_number | good_text)
 
 
-def check_record(rec: Column) -> Column:
-    """Struct (master, conformed..., reason, accepted, gpa, gre, gre_v, gre_aw) of one record."""
+def check_record(rec: Column, texts: Column | None = None) -> Column:
+    """Struct (master, conformed..., reason, accepted, gpa, gre, gre_v, gre_aw) of one record.
+
+    ``texts`` is ``record_texts`` of the record's JSON text; without it numbers are
+    given in Spark's normalized form.
+    """
     master = is_master_keyed(rec)
     keys = _keys(rec)
 
@@ -209,7 +243,7 @@ def check_record(rec: Column) -> Column:
         for _v, b in checks[1:]:
             bad = bad | b
         reason = F.when(missing, "missing_key").when(bad, "bad_score")
-        return F.struct(_conformed_struct(rec, key_map).alias("row"), reason.alias("reason"),
+        return F.struct(_conformed_struct(rec, key_map, texts).alias("row"), reason.alias("reason"),
                         *[F.when(reason.isNull(), v).alias(c) for (v, _b), c in zip(checks, SCORE_COLUMNS)])
 
     chosen = F.when(master, variant(MASTER_KEYS)).otherwise(variant(STANDARD_KEYS))
@@ -219,7 +253,9 @@ def check_record(rec: Column) -> Column:
 def checked_records(parsed: DataFrame) -> DataFrame:
     """One row per record with its check: (file_id, pos, line_no, master, row, reason, scores...)."""
     recs = parsed.select("file_id", F.inline("records"))
-    checked = recs.select("file_id", "pos", "line_no", check_record(F.col("rec")).alias("k"))
+    # Its own projection, so the text of a record is parsed once, not once per key.
+    recs = recs.select("file_id", "pos", "line_no", "rec", record_texts(F.col("raw")).alias("texts"))
+    checked = recs.select("file_id", "pos", "line_no", check_record(F.col("rec"), F.col("texts")).alias("k"))
     return checked.select(
         "file_id", F.col("pos").cast("int"), "line_no", F.col("k.master").alias("master"),
         F.col("k.c.row").alias("row"), F.col("k.c.reason").alias("reason"),

@@ -107,3 +107,78 @@ def test_batch_keys_follow_file_and_position_order(spark, data_dir):
     assert sorted(got, key=lambda x: x[2]) == [(f, p, 7 + i) for i, (f, p) in enumerate(ordered)]
     accepted = E.coerce_and_check(files).where("accepted").count()
     assert len(got) == accepted
+
+
+def _strict_loads(text):
+    def no_dupes(pairs):
+        keys = [k for k, _v in pairs]
+        if len(keys) != len(set(keys)):
+            raise ValueError("duplicate key")
+        return dict(pairs)
+
+    def no_constants(name):
+        raise ValueError(name)
+
+    return json.loads(text, parse_float=str, parse_int=str, parse_constant=no_constants,
+                      object_pairs_hook=no_dupes)
+
+
+def _try_loads(text):
+    try:
+        return True, _strict_loads(text)
+    except (ValueError, RecursionError):
+        return False, None
+
+
+def model_records(content: bytes):
+    """The record rules in plain Python: decoding, layout choice and object records."""
+    try:
+        text = content.decode("utf-8")
+        text = text[1:] if text.startswith("﻿") else text
+    except UnicodeDecodeError:
+        text = content.decode("latin-1")
+    lines = [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")]
+    firsts = [ln.strip() for ln in lines if ln.strip()]
+    first_ok, first = _try_loads(firsts[0]) if firsts else (False, None)
+    first_is_record = first_ok and isinstance(first, dict) and "rows" not in first
+    doc_ok, doc = _try_loads(text) if text.strip() else (False, None)
+    if first_is_record or not doc_ok:
+        out = []
+        for ln in lines:
+            ok, v = _try_loads(ln.strip()) if ln.strip() else (False, None)
+            if ok and isinstance(v, dict):
+                out.append(v)
+        return out
+    if isinstance(doc, list):
+        return [v for v in doc if isinstance(v, dict)]
+    if isinstance(doc, dict) and isinstance(doc.get("rows"), list):
+        return [v for v in doc["rows"] if isinstance(v, dict)]
+    return []
+
+
+def _as_text(v):
+    return None if v is None else v if isinstance(v, str) else json.dumps(v) if not isinstance(v, bool) else str(v).lower()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_conform_matches_python_model(spark, data_dir, scale):
+    from admitlake.schemas import MASTER_KEYS, MASTER_MARKERS, STANDARD_KEYS
+    from admitlake.sources.tables import read_table
+    files = read_table(spark, os.path.join(data_dir, scale), "export_files")
+    want = {}
+    for f in files.select("file_id", "content").collect():
+        for pos, rec in enumerate(model_records(bytes(f.content))):
+            master = any(k in rec for k in MASTER_MARKERS)
+            keys = MASTER_KEYS if master else STANDARD_KEYS
+            row = {col: rec.get(src) for src, col in keys.items()}
+            if any(isinstance(v, (dict, list, bool)) for v in row.values()):
+                continue
+            want[(f.file_id, pos)] = (master, {c: _as_text(v) for c, v in row.items()})
+    got = {}
+    for master, df in ((False, E.conform_standard(files)), (True, E.conform_master_copy(files))):
+        for r in df.collect():
+            got[(r.file_id, r.pos)] = (master, {c: r[c] for c in r.asDict() if c not in ("file_id", "pos")})
+    assert set(want) <= set(got)
+    assert len(got) == len(want) + sum(1 for k in got if k not in want)
+    for k, v in want.items():
+        assert got[k] == v, k
