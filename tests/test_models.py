@@ -154,3 +154,87 @@ def test_score_checks_match_model(spark, data_dir, scale):
     for k in want:
         assert got[k][0] == want[k][0], k
         assert got[k][1] == pytest.approx(want[k][1]), k
+
+
+def _decode(content):
+    try:
+        text = content.decode("utf-8")
+        return text[1:] if text.startswith("﻿") else text
+    except UnicodeDecodeError:
+        return content.decode("latin-1")
+
+
+def _text_or_none(v):
+    return v if isinstance(v, str) else None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_file_readers_match_model(spark, data_dir, scale):
+    files = read_table(spark, os.path.join(data_dir, scale), "export_files")
+    want_doc, want_lines, want_groups = set(), set(), set()
+    for f in files.select("file_id", "content").collect():
+        text = _decode(bytes(f.content))
+        ok, doc = _try_loads(text) if text.strip() else (False, None)
+        elements = doc if ok and isinstance(doc, list) else (
+            doc["rows"] if ok and isinstance(doc, dict) and isinstance(doc.get("rows"), list) else [])
+        for pos, v in enumerate(elements):
+            if isinstance(v, dict):
+                want_doc.add((f.file_id, pos, len(v), _text_or_none(v.get("program")), _text_or_none(v.get("url"))))
+        for no, line in enumerate(text.split("\n"), 1):
+            line = line[:-1] if line.endswith("\r") else line
+            ok_line, v = _try_loads(line.strip()) if line.strip() else (False, None)
+            if ok_line and isinstance(v, dict):
+                want_lines.add((f.file_id, no, len(v), _text_or_none(v.get("program")), _text_or_none(v.get("url"))))
+        if ok and isinstance(doc, list) and any(isinstance(g, list) for g in doc):
+            for gpos, group in enumerate(doc):
+                if isinstance(group, list):
+                    for pos, v in enumerate(group):
+                        if isinstance(v, dict):
+                            want_groups.add((f.file_id, gpos, pos, _text_or_none(v.get("program")),
+                                             _text_or_none(v.get("url"))))
+    assert {tuple(r) for r in E.read_json_records(files).collect()} == want_doc
+    assert {tuple(r) for r in E.read_jsonl_records(files).collect()} == want_lines
+    assert {tuple(r) for r in E.flatten_page_records(files).collect()} == want_groups
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_page_links_match_model(spark, data_dir, scale):
+    from html.parser import HTMLParser
+
+    from admitlake.operators import incremental as I
+
+    class Links(HTMLParser):
+        def __init__(self):
+            super().__init__(convert_charrefs=False)
+            self.ids = set()
+
+        def handle_starttag(self, tag, attrs):
+            href = dict(attrs).get("href") if tag == "a" else None
+            if href and "/result/" in href:
+                last = href.rsplit("/", 1)[-1]
+                if last.isascii() and last.isdigit():
+                    self.ids.add(int(last))
+
+    pages = read_table(spark, os.path.join(data_dir, scale), "survey_pages")
+    want = set()
+    for p in pages.select("fetch_id", "html").collect():
+        parser = Links()
+        parser.feed(p.html)
+        parser.close()
+        want |= {(p.fetch_id, i) for i in parser.ids}
+    assert {tuple(r) for r in I.page_result_ids(pages).collect()} == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_dedupe_matches_model(spark, data_dir, scale):
+    from admitlake.operators import incremental as I
+    from admitlake.schemas import APPLICANT_COLUMNS
+    apps = read_table(spark, os.path.join(data_dir, scale), "applicants")
+    keep = {}
+    for r in apps.collect():
+        url = r.url or ""
+        m = re.match(r"[0-9]+", url[url.index("/result/") + 8:]) if "/result/" in url else None
+        key = ("id", int(m.group(0))) if m else ("facts", tuple(r[c] for c in APPLICANT_COLUMNS[1:]))
+        keep[key] = min(keep.get(key, r.p_id), r.p_id)
+    got = sorted(r.p_id for r in I.dedupe_applicants(apps).collect())
+    assert got == sorted(keep.values())
