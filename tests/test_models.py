@@ -238,3 +238,55 @@ def test_dedupe_matches_model(spark, data_dir, scale):
         keep[key] = min(keep.get(key, r.p_id), r.p_id)
     got = sorted(r.p_id for r in I.dedupe_applicants(apps).collect())
     assert got == sorted(keep.values())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_novelty_and_stale_walk_match_model(spark, data_dir, scale):
+    from html.parser import HTMLParser
+
+    from admitlake.operators import incremental as I
+
+    class Links(HTMLParser):
+        def __init__(self):
+            super().__init__(convert_charrefs=False)
+            self.ids = set()
+
+        def handle_starttag(self, tag, attrs):
+            href = dict(attrs).get("href") if tag == "a" else None
+            if href and "/result/" in href:
+                last = href.rsplit("/", 1)[-1]
+                if last.isascii() and last.isdigit():
+                    self.ids.add(int(last))
+
+    folder = os.path.join(data_dir, scale)
+    pages, apps = read_table(spark, folder, "survey_pages"), read_table(spark, folder, "applicants")
+    known = set()
+    for r in apps.select("url").collect():
+        url = r.url or ""
+        m = re.match(r"[0-9]+", url[url.index("/result/") + 8:]) if "/result/" in url else None
+        if m:
+            known.add(int(m.group(0)))
+    novelty, new_pages, crawls = {}, {}, set()
+    for p in pages.select("fetch_id", "crawl_id", "page", "html").collect():
+        parser = Links()
+        parser.feed(p.html)
+        parser.close()
+        new = parser.ids - known
+        novelty[p.fetch_id] = (bool(new), len(parser.ids), len(new))
+        crawls.add(p.crawl_id)
+        if new:
+            new_pages.setdefault(p.crawl_id, set()).add(p.page)
+    got = {r.fetch_id: (r.has_new, r.total_ids, r.new_ids, r.html is not None)
+           for r in I.page_novelty(pages, I.known_result_ids(apps)).collect()}
+    assert got == {k: (*v, v[0]) for k, v in novelty.items()}
+
+    def walk(new):
+        kept, stale, p = [], 0, 1
+        while stale < 5 and p <= max(new, default=0):
+            kept, stale = (kept + [p], 0) if p in new else (kept, stale + 1)
+            p += 1
+        return kept
+
+    want = {(c, p) for c in crawls for p in walk(new_pages.get(c, set()))}
+    got_pages = {tuple(r) for r in I.select_pages_until_stale(pages, I.known_result_ids(apps)).collect()}
+    assert got_pages == want
