@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ids import link_result_id, stored_result_id
+from ..functions.sizing import bounded_broadcast
 from ..schemas import APPLICANT_COLUMNS
 from ..session import spread
 
@@ -28,6 +29,20 @@ def known_result_ids(applicants: DataFrame) -> DataFrame:
             .where(F.col("result_id").isNotNull()).distinct())
 
 
+def known_ids_among(applicants: DataFrame, ids: DataFrame) -> DataFrame:
+    """(result_id) stored ids that occur among the candidate ``ids``.
+
+    A refresh only asks about the ids of the pages or records at hand, so the
+    candidates (a small set) are broadcast after a size check and the stored
+    table is filtered as it is scanned; its ids are never shuffled. Above the
+    size bound it becomes an ordinary shuffled semi join.
+    """
+    candidates = bounded_broadcast(ids.select("result_id").where(F.col("result_id").isNotNull()).distinct())
+    return (applicants.select(stored_result_id(F.col("url")).alias("result_id"))
+            .where(F.col("result_id").isNotNull())
+            .join(candidates, "result_id", "left_semi").distinct())
+
+
 def linked_ids(html: Column) -> Column:
     """Distinct result ids linked from a page (array), comments and scripts excluded."""
     hrefs = F.regexp_extract_all(F.regexp_replace(html, NON_MARKUP, ""), F.lit(ANCHOR_HREF), 1)
@@ -44,10 +59,13 @@ def new_result_ids(pages: DataFrame, known: DataFrame, key: str = "fetch_id") ->
     return page_result_ids(pages, key).join(known, "result_id", "left_anti").select(key, "result_id")
 
 
-def page_novelty(pages: DataFrame, known: DataFrame, key: str = "fetch_id") -> DataFrame:
+def page_novelty(pages: DataFrame, known: DataFrame, key: str = "fetch_id",
+                 page_ids: DataFrame | None = None) -> DataFrame:
     """(key, has_new, total_ids, new_ids, html): per page, how many linked ids are new;
-    the html only when some are. Pages without links are kept with zero counts."""
-    marked = page_result_ids(pages, key).join(
+    the html only when some are. Pages without links are kept with zero counts.
+    ``page_ids`` is ``page_result_ids(pages, key)`` when already at hand."""
+    ids = page_result_ids(pages, key) if page_ids is None else page_ids
+    marked = ids.join(
         known.select("result_id", F.lit(True).alias("known")), "result_id", "left")
     stats = marked.groupBy(key).agg(F.count(F.lit(1)).alias("total_ids"),
                                    F.count_if(F.col("known").isNull()).alias("new_ids"))
@@ -80,9 +98,10 @@ def pages_until_stale(novel: DataFrame, crawls: DataFrame, stale_run: int = STAL
     return novel.join(stops, "crawl_id").where(F.col("page") < F.col("stop")).select("crawl_id", "page")
 
 
-def select_pages_until_stale(pages: DataFrame, known: DataFrame, stale_run: int = STALE_RUN) -> DataFrame:
+def select_pages_until_stale(pages: DataFrame, known: DataFrame, stale_run: int = STALE_RUN,
+                             page_ids: DataFrame | None = None) -> DataFrame:
     """(crawl_id, page) kept per crawl: pages with new results until ``stale_run`` stale page numbers."""
-    novelty = page_novelty(pages, known)
+    novelty = page_novelty(pages, known, page_ids=page_ids)
     novel = (novelty.where("has_new").select("fetch_id")
              .join(pages.select("fetch_id", "crawl_id", "page"), "fetch_id"))
     return pages_until_stale(novel, pages, stale_run)

@@ -29,9 +29,9 @@ def new_rows(records: DataFrame, stored: DataFrame, universities: DataFrame, pro
     A record is dropped when its result id is stored or was taken by an earlier
     record; a record without an id when its twelve fields equal a stored row's or
     an earlier record's (NULLs equal). Scores must be decimal text. ``known`` is
-    ``known_result_ids(stored)`` when already at hand.
+    ``known_result_ids(stored)`` (or the stored ids among the records' ids) when
+    already at hand.
     """
-    known = I.known_result_ids(stored) if known is None else known
     bad = None
     for c in SCORE_COLUMNS:
         b = F.col(c).isNotNull() & ~F.col(c).rlike(DECIMAL_TEXT)
@@ -42,6 +42,8 @@ def new_rows(records: DataFrame, stored: DataFrame, universities: DataFrame, pro
         *order, *[F.col(c).cast("double").alias(c) if c in SCORE_COLUMNS else F.col(c)
                   for c in EXTRACTED_COLUMNS])
     rid = stored_result_id(F.col("url"))
+    if known is None:
+        known = I.known_ids_among(stored, good.select(rid.alias("result_id")))
     first = F.struct(*order)
     row = F.struct(*EXTRACTED_COLUMNS)
     with_id = (good.where(rid.isNotNull()).groupBy(rid.alias("result_id"))
@@ -81,15 +83,18 @@ def refresh(spark: SparkSession, pages: DataFrame, table_path: str, universities
     same pages adds nothing.
     """
     stored = A.read_table(spark, table_path)
-    # Known ids are read by the page selection and by the final anti join; the kept
-    # (crawl, page) pairs are one small row per page, so pages are filtered against
-    # them without moving any HTML.
-    known = materialize(I.known_result_ids(stored), "known_ids")
-    kept = materialize(I.select_pages_until_stale(pages, known, stale_run), "kept_pages")
+    # Only the stored ids linked from these pages matter for their novelty, and
+    # only those of the extracted records for the final anti join, so the stored
+    # table is filtered against those candidates instead of listing all its ids.
+    # The kept (crawl, page) pairs are one small row per page, so pages are
+    # filtered against them without moving any HTML.
+    page_ids = materialize(I.page_result_ids(pages), "page_ids")
+    known = materialize(I.known_ids_among(stored, page_ids), "known_ids")
+    kept = materialize(I.select_pages_until_stale(pages, known, stale_run, page_ids=page_ids), "kept_pages")
     fetches = pages.join(bounded_broadcast(kept), ["crawl_id", "page"], "left_semi")
     records = materialize(X.extract_applicants(fetches, keep=["crawl_id", "page"]), "refresh_records")
     rows, quarantined = new_rows(records, stored, universities, programs,
-                                 ["crawl_id", "page", "fetch_id", "head_pos"], known)
+                                 ["crawl_id", "page", "fetch_id", "head_pos"])
     quarantined.write.mode("append").parquet(quarantine_path)
     return load_new_rows(spark, rows, table_path)
 
