@@ -50,11 +50,14 @@ def new_rows(records: DataFrame, stored: DataFrame, universities: DataFrame, pro
                .agg(F.min_by(row, first).alias("r"))
                .join(known, "result_id", "left_anti").select("r.*"))
     # Only stored rows without a result id can equal such a record (the url is one of
-    # the twelve fields), so the rest of the table never enters this join.
-    stored_facts = stored.where(stored_result_id(F.col("url")).isNull()).select(*EXTRACTED_COLUMNS)
-    cond = [good[c].eqNullSafe(stored_facts[c]) for c in EXTRACTED_COLUMNS]
-    without = (good.where(rid.isNull()).select(*EXTRACTED_COLUMNS).distinct()
-               .join(stored_facts, cond, "left_anti"))
+    # the twelve fields). They are first filtered against the batch's own id-less
+    # records (broadcast after a size check), so the stored table is never shuffled.
+    idless = good.where(rid.isNull()).select(*EXTRACTED_COLUMNS).distinct()
+    candidates = bounded_broadcast(idless)
+    stored_idless = stored.where(stored_result_id(F.col("url")).isNull()).select(*EXTRACTED_COLUMNS)
+    matched = stored_idless.join(
+        candidates, [stored_idless[c].eqNullSafe(candidates[c]) for c in EXTRACTED_COLUMNS], "left_semi")
+    without = idless.join(matched, [idless[c].eqNullSafe(matched[c]) for c in EXTRACTED_COLUMNS], "left_anti")
     fresh = with_id.unionByName(without)
     names = standardize_texts(fresh.select(F.coalesce(F.col("program"), F.lit("")).alias("program_text")),
                               universities, programs)
