@@ -290,3 +290,50 @@ def test_novelty_and_stale_walk_match_model(spark, data_dir, scale):
     want = {(c, p) for c in crawls for p in walk(new_pages.get(c, set()))}
     got_pages = {tuple(r) for r in I.select_pages_until_stale(pages, I.known_result_ids(apps)).collect()}
     assert got_pages == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_json_round_trip_keeps_every_value(spark, data_dir, scale):
+    import math
+    import tempfile
+
+    from admitlake.schemas import APPLICANTS
+    from admitlake.sources.sinks import write_json
+    apps = read_table(spark, os.path.join(data_dir, scale), "applicants")
+    path = os.path.join(tempfile.mkdtemp(prefix="json-"), "out")
+    write_json(apps, path)
+    write_json(apps, path)
+    back = spark.read.schema(APPLICANTS).option("mode", "FAILFAST").json(path)
+
+    def rows(df):
+        return sorted((tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
+                       for r in df.select(*APPLICANTS.fieldNames()).collect()), key=lambda t: t[0])
+    assert rows(back) == rows(apps)
+    import json
+    for name in (f for f in os.listdir(path) if f.endswith(".json")):
+        with open(os.path.join(path, name), encoding="utf-8") as fh:
+            assert all(len(json.loads(line)) == 15 for line in fh if line.strip())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_crawl_summary_counts_match_model(spark, data_dir, scale):
+    from datetime import timedelta
+
+    from admitlake.operators import extract as X
+    pages = read_table(spark, os.path.join(data_dir, scale), "survey_pages")
+    by_crawl = {}
+    for p in pages.select("crawl_id", "page", "fetched_at", "landed_at", "html").collect():
+        c = by_crawl.setdefault(p.crawl_id, {"fetches": 0, "pages": {}, "late": 0, "no_table": 0})
+        c["fetches"] += 1
+        c["pages"][p.page] = c["pages"].get(p.page, 0) + 1
+        c["late"] += p.landed_at > p.fetched_at + timedelta(hours=1)
+        c["no_table"] += not re.search(r"<tr[\s>/]", re.sub(r"(?is)<!--.*?-->|<script\b.*?</script\s*>", "", p.html))
+    got = {r.crawl_id: r for r in X.crawl_summary(pages).collect()}
+    assert set(got) == set(by_crawl)
+    for crawl, c in by_crawl.items():
+        top = max(c["pages"])
+        want = (c["fetches"], len(c["pages"]), top, len([n for n in range(1, top + 1) if n not in c["pages"]]),
+                sum(1 for n in c["pages"].values() if n > 1), c["no_table"], c["late"])
+        r = got[crawl]
+        assert (r.fetches, r.pages, r.max_page, r.missing_pages, r.refetched_pages, r.pages_without_table,
+                r.late_fetches) == want
