@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from admitlake.operators import reports as R
 from admitlake.schemas import APPLICANTS
 from admitlake.sources.tables import read_table
-from conftest import duck_over, normalized, sort_key
+from sql_check import duck_over, normalized, sort_key
 
 CASES = [
     ("term_application_count", R.term_application_count, R.TERM_APPLICATION_COUNT_SQL, False),
