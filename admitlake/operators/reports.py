@@ -432,3 +432,80 @@ WHERE llm_generated_program IS NOT NULL AND degree IS NOT NULL
 GROUP BY 1, 2 HAVING count(*) >= 5
 ORDER BY applications DESC, llm_generated_program, degree
 """
+
+# Exact mean from millionths: sum s over n values gives sign(s) * ((|s| + 5000 n) // (10000 n))
+# hundredths, which is the mean rounded half up (away from zero).
+BOUNDED_SCORE_AVERAGES_SQL = """
+WITH v AS (
+  SELECT 1 AS k, CASE WHEN gpa <= 5 AND NOT isnan(gpa) THEN gpa END AS x FROM applicants
+  UNION ALL SELECT 2, CASE WHEN gre <= 170 AND NOT isnan(gre) THEN gre END FROM applicants
+  UNION ALL SELECT 3, CASE WHEN gre_v <= 170 AND NOT isnan(gre_v) THEN gre_v END FROM applicants
+  UNION ALL SELECT 4, CASE WHEN gre_aw <= 6 AND NOT isnan(gre_aw) THEN gre_aw END FROM applicants),
+s AS (SELECT k, count(x) AS n, sum(CAST(round(x * 1000000) AS HUGEINT)) AS s FROM v GROUP BY k),
+m AS (SELECT * FROM (VALUES (1, 'GPA'), (2, 'GRE'), (3, 'GRE Verbal'), (4, 'GRE Analytical Writing')) t(k, metric))
+SELECT m.metric, coalesce(s.n, 0) AS count_with_data,
+       CASE WHEN s.n > 0 THEN sign(s.s) * ((abs(s.s) + 5000 * s.n) // (10000 * s.n)) / 100.0 END AS average_value
+FROM m LEFT JOIN s USING (k) ORDER BY m.k
+"""
+
+RAW_SCORE_AVERAGES_SQL = """
+WITH v AS (
+  SELECT 1 AS k, CASE WHEN NOT isnan(gpa) THEN gpa END AS x FROM applicants
+  UNION ALL SELECT 2, CASE WHEN NOT isnan(gre) THEN gre END FROM applicants
+  UNION ALL SELECT 3, CASE WHEN NOT isnan(gre_v) THEN gre_v END FROM applicants
+  UNION ALL SELECT 4, CASE WHEN NOT isnan(gre_aw) THEN gre_aw END FROM applicants),
+s AS (SELECT k, count(x) AS n, sum(CAST(round(x * 1000000) AS HUGEINT)) AS s FROM v GROUP BY k),
+m AS (SELECT * FROM (VALUES (1, 'GPA'), (2, 'GRE'), (3, 'GRE Verbal'), (4, 'GRE Analytical Writing')) t(k, metric))
+SELECT m.metric,
+       CASE WHEN s.n > 0 THEN sign(s.s) * ((abs(s.s) + 5000 * s.n) // (10000 * s.n)) / 100.0 END AS average_value
+FROM m LEFT JOIN s USING (k) ORDER BY m.k
+"""
+
+UNIVERSITY_LEADERBOARD_SQL = """
+WITH g AS (
+  SELECT llm_generated_university, count(*) AS applications,
+         CAST(count_if(coalesce(lower(status) LIKE '%accepted%', false)) AS BIGINT) AS acc,
+         count(CASE WHEN gpa <= 5 AND NOT isnan(gpa) THEN 1 END) AS n,
+         sum(CASE WHEN gpa <= 5 AND NOT isnan(gpa) THEN CAST(round(gpa * 1000000) AS HUGEINT) END) AS s
+  FROM applicants WHERE llm_generated_university IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY applications DESC, llm_generated_university) AS INTEGER) AS rank,
+       llm_generated_university, applications,
+       ((20000 * acc + applications) // (2 * applications)) / 100.0 AS acceptance_percentage,
+       CASE WHEN n > 0 THEN sign(s) * ((abs(s) + 5000 * n) // (10000 * n)) / 100.0 END AS average_gpa
+FROM g ORDER BY applications DESC, llm_generated_university LIMIT 20
+"""
+
+# The dashboard's counts look for the stripped name on line 1 of university_names
+# and match the degree in any case.
+DASHBOARD_SUMMARY_SQL = """
+WITH u AS (SELECT lower(trim(name)) AS u FROM university_names WHERE line_no = (SELECT min(line_no) FROM university_names)),
+a AS (
+  SELECT count_if(coalesce(term = 'Fall 2025', false)) AS fall,
+         count(*) AS total,
+         count_if(coalesce(us_or_international = 'International', false)) AS intl,
+         count(CASE WHEN term = 'Fall 2025' AND us_or_international = 'American' AND gpa <= 5 AND NOT isnan(gpa)
+                    THEN 1 END) AS dn,
+         sum(CASE WHEN term = 'Fall 2025' AND us_or_international = 'American' AND gpa <= 5 AND NOT isnan(gpa)
+                  THEN CAST(round(gpa * 1000000) AS HUGEINT) END) AS ds,
+         count_if(coalesce(term = 'Fall 2025' AND lower(status) LIKE '%accepted%', false)) AS fall_acc,
+         count_if(coalesce(contains(lower(llm_generated_university), (SELECT u FROM u))
+                           AND lower(degree) = 'masters', false)) AS deg_count,
+         count_if(coalesce(contains(lower(llm_generated_university), (SELECT u FROM u))
+                           AND contains(lower(status), 'accept') AND contains(lower(term), '2025')
+                           AND lower(degree) = 'phd', false)) AS acc_count
+  FROM applicants),
+h AS (
+  SELECT *,
+         CASE WHEN total > 0 THEN (20000 * intl + total) // (2 * total) END AS intl_h,
+         CASE WHEN fall > 0 THEN (20000 * fall_acc + fall) // (2 * fall) END AS acc_h
+  FROM a)
+SELECT CAST(fall AS BIGINT) AS fall_applications,
+       intl_h / 100.0 AS international_percentage,
+       (intl_h // 100) || '.' || lpad(CAST(intl_h % 100 AS VARCHAR), 2, '0') || '%' AS international_percentage_text,
+       CASE WHEN dn > 0 THEN sign(ds) * ((abs(ds) + 5000 * dn) // (10000 * dn)) / 100.0 END AS domestic_average_gpa,
+       acc_h / 100.0 AS acceptance_percentage,
+       (acc_h // 100) || '.' || lpad(CAST(acc_h % 100 AS VARCHAR), 2, '0') || '%' AS acceptance_percentage_text,
+       CAST(deg_count AS BIGINT) AS university_degree_count,
+       CAST(acc_count AS BIGINT) AS university_acceptance_count
+FROM h
+"""

@@ -26,6 +26,9 @@ CASES = [
     ("classify_status", R.classify_status, R.CLASSIFY_STATUS_SQL, False),
     ("filter_valid_scores", R.filter_valid_scores, R.FILTER_VALID_SCORES_SQL, False),
     ("program_acceptance_by_degree", R.program_acceptance_by_degree, R.PROGRAM_ACCEPTANCE_BY_DEGREE_SQL, True),
+    ("bounded_score_averages", R.bounded_score_averages, R.BOUNDED_SCORE_AVERAGES_SQL, True),
+    ("raw_score_averages", R.raw_score_averages, R.RAW_SCORE_AVERAGES_SQL, True),
+    ("university_leaderboard", R.university_leaderboard, R.UNIVERSITY_LEADERBOARD_SQL, True),
 ]
 
 
