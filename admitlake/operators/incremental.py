@@ -122,3 +122,31 @@ def dedupe_applicants(applicants: DataFrame) -> DataFrame:
     without = (applicants.where(rid.isNull()).groupBy(*facts)
                .agg(F.min("p_id").alias("p_id")).select(*APPLICANT_COLUMNS))
     return with_id.unionByName(without)
+
+
+# Check SQL (DuckDB dialect) over a view named applicants.
+KNOWN_RESULT_IDS_SQL = """
+SELECT DISTINCT TRY_CAST(regexp_extract(substr(url, strpos(url, '/result/') + 8), '^([0-9]+)', 1) AS BIGINT)
+  AS result_id
+FROM applicants
+WHERE strpos(url, '/result/') > 0
+  AND regexp_extract(substr(url, strpos(url, '/result/') + 8), '^([0-9]+)', 1) <> ''
+"""
+
+DEDUPE_APPLICANTS_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN strpos(url, '/result/') > 0
+                  AND regexp_extract(substr(url, strpos(url, '/result/') + 8), '^([0-9]+)', 1) <> ''
+             THEN TRY_CAST(regexp_extract(substr(url, strpos(url, '/result/') + 8), '^([0-9]+)', 1) AS BIGINT)
+             END AS rid
+  FROM applicants),
+keep AS (
+  SELECT min(p_id) AS p_id FROM r WHERE rid IS NOT NULL GROUP BY rid
+  UNION ALL
+  SELECT min(p_id) FROM r WHERE rid IS NULL
+  GROUP BY program, comments, date_added, url, status, term, us_or_international, gpa, gre, gre_v, gre_aw,
+           degree, llm_generated_program, llm_generated_university)
+SELECT p_id, program, comments, date_added, url, status, term, us_or_international, gpa, gre, gre_v, gre_aw,
+       degree, llm_generated_program, llm_generated_university
+FROM applicants WHERE p_id IN (SELECT p_id FROM keep)
+"""

@@ -35,3 +35,19 @@ def first_line_name(names: DataFrame) -> str | None:
     row = (names.where(F.col("line_no") == names.agg(F.min("line_no")).first()[0])
            .select(strip_ws(F.col("name")).alias("n")).first())
     return row["n"] if row else None
+
+
+# Check SQL (DuckDB dialect) over views named university_names, program_names and
+# applicants. The dictionaries hold names padded with spaces and tabs only.
+READ_DICTIONARY_SQL = """
+SELECT DISTINCT 'university' AS dictionary, regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS name
+FROM university_names WHERE regexp_replace(name, '^\\s+|\\s+$', '', 'g') <> ''
+UNION ALL
+SELECT DISTINCT 'program', regexp_replace(name, '^\\s+|\\s+$', '', 'g')
+FROM program_names WHERE regexp_replace(name, '^\\s+|\\s+$', '', 'g') <> ''
+"""
+
+EXACT_DICTIONARY_MATCH_SQL = """
+SELECT name, name IN (SELECT regexp_replace(u.name, '^\\s+|\\s+$', '', 'g') FROM university_names u) AS in_dictionary
+FROM (SELECT DISTINCT llm_generated_university AS name FROM applicants WHERE llm_generated_university IS NOT NULL)
+"""
