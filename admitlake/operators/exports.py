@@ -262,25 +262,21 @@ def checked_records(parsed: DataFrame) -> DataFrame:
         *[F.col(f"k.c.{c}").alias(c) for c in SCORE_COLUMNS])
 
 
-def _explode_checked(checked: DataFrame) -> DataFrame:
-    return checked
-
-
 def conform_standard(files: DataFrame) -> DataFrame:
     """Extractor-keyed records mapped to applicants columns; scores stay text."""
-    recs = _explode_checked(checked_records(parse_files(files)))
+    recs = checked_records(parse_files(files))
     return recs.where(~F.col("master")).select("file_id", "pos", "row.*")
 
 
 def conform_master_copy(files: DataFrame) -> DataFrame:
     """Master-copy-keyed records mapped to applicants columns; scores stay text."""
-    recs = _explode_checked(checked_records(parse_files(files)))
+    recs = checked_records(parse_files(files))
     return recs.where(F.col("master")).select("file_id", "pos", "row.*")
 
 
 def coerce_and_check(files: DataFrame) -> DataFrame:
     """(file_id, pos, accepted, reason, gpa, gre, gre_v, gre_aw) for every record."""
-    recs = _explode_checked(checked_records(parse_files(files)))
+    recs = checked_records(parse_files(files))
     return recs.select("file_id", "pos", F.col("reason").isNull().alias("accepted"), "reason", *SCORE_COLUMNS)
 
 
@@ -288,7 +284,7 @@ def quarantine(files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """(file_id, reason, pos, line_no): rejected records, malformed JSON Lines lines and
     files without any record. ``parsed`` is ``parse_files(files)`` when already at hand."""
     parsed = parse_files(files) if parsed is None else parsed
-    rejected = _explode_checked(checked_records(parsed)).where(F.col("reason").isNotNull()).select(
+    rejected = checked_records(parsed).where(F.col("reason").isNotNull()).select(
         "file_id", "reason", "pos", F.lit(None).cast("int").alias("line_no"))
     malformed = parsed.select("file_id", F.explode(F.filter("lines", lambda x: ~is_object(x["value"]))).alias("x")) \
         .select("file_id", F.lit("malformed_line").alias("reason"), F.lit(None).cast("int").alias("pos"),
