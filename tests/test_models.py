@@ -337,3 +337,44 @@ def test_crawl_summary_counts_match_model(spark, data_dir, scale):
         r = got[crawl]
         assert (r.fetches, r.pages, r.max_page, r.missing_pages, r.refetched_pages, r.pages_without_table,
                 r.late_fetches) == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_name_jobs_match_model(spark, data_dir, scale):
+    from admitlake.plans import standardize as jobs
+    folder = os.path.join(data_dir, scale)
+    apps = read_table(spark, folder, "applicants")
+    universities = dictionary_of(read_table(spark, folder, "university_names"))
+    programs = dictionary_of(read_table(spark, folder, "program_names"))
+
+    got = {r.name: r.normalized for r in jobs.normalize_program(spark, folder).collect()}
+    names = {r[0] or "" for r in apps.select("llm_generated_program").distinct().collect()}
+    assert got == {n: normalize_program_model(n, programs) for n in names}
+
+    got = {r.name: r.normalized for r in jobs.normalize_university(spark, folder).collect()}
+    names = {r[0] or "" for r in apps.select("llm_generated_university").distinct().collect()}
+    assert got == {n: normalize_university_model(n, universities) for n in names}
+
+    stored = [r[0] for r in apps.select("llm_generated_university").collect() if r[0] is not None]
+    misses = {n for n in stored if n not in universities}
+    got = {r.name: r.best_match for r in jobs.fuzzy_dictionary_match(spark, folder).collect()}
+    assert got == {n: (best(n, universities, 0.86) if n else None) for n in misses}
+    got = {r.llm_generated_university: (r.rows, r.suggestion)
+           for r in jobs.unmatched_university_names(spark, folder).collect()}
+    assert got == {n: (stored.count(n), best(n, universities, 0.86) if n else None) for n in misses}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_standardize_with_replies_matches_model(spark, data_dir, scale):
+    from admitlake.plans import standardize as jobs
+    folder = os.path.join(data_dir, scale)
+    universities = dictionary_of(read_table(spark, folder, "university_names"))
+    programs = dictionary_of(read_table(spark, folder, "program_names"))
+    got = {r.reply_id: (r.llm_generated_program, r.llm_generated_university)
+           for r in jobs.standardize_with_replies(spark, folder).collect()}
+    for r in read_table(spark, folder, "model_replies").collect():
+        a, b, _fallback = reply_model(r.program_text, r.reply)
+        if a is None or b is None:
+            continue
+        assert got[r.reply_id] == (normalize_program_model(a, programs),
+                                   normalize_university_model(b, universities)), r.reply_id
