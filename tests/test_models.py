@@ -378,3 +378,33 @@ def test_standardize_with_replies_matches_model(spark, data_dir, scale):
             continue
         assert got[r.reply_id] == (normalize_program_model(a, programs),
                                    normalize_university_model(b, universities)), r.reply_id
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_bulk_load_matches_model(spark, data_dir, scale):
+    import tempfile
+
+    from admitlake.plans import exports as jobs
+    from admitlake.schemas import APPLICANT_COLUMNS, MASTER_KEYS, MASTER_MARKERS, STANDARD_KEYS
+    files = read_table(spark, os.path.join(data_dir, scale), "export_files")
+    folder = tempfile.mkdtemp(prefix="bulk-")
+    loaded = jobs.bulk_load(spark, files, os.path.join(folder, "t"), os.path.join(folder, "q"))
+    got = {r.p_id: r.asDict() for r in loaded.collect()}
+    want, key, rejected = {}, 0, 0
+    for f in sorted(files.select("file_id", "content").collect(), key=lambda f: f.file_id):
+        for rec in model_records(bytes(f.content)):
+            reason, scores = check_model(rec)
+            if reason:
+                rejected += 1
+                continue
+            key += 1
+            keys = MASTER_KEYS if any(k in rec for k in MASTER_MARKERS) else STANDARD_KEYS
+            row = {col: rec.get(src) for src, col in keys.items()}
+            row.update(zip(["gpa", "gre", "gre_v", "gre_aw"], scores))
+            row["p_id"] = key
+            want[key] = {c: row[c] for c in APPLICANT_COLUMNS}
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k] == want[k], k
+    assert spark.read.parquet(os.path.join(folder, "q")).where("reason <> 'malformed_line' "
+                                                                "AND reason <> 'no_records'").count() == rejected
