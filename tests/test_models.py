@@ -408,3 +408,89 @@ def test_bulk_load_matches_model(spark, data_dir, scale):
         assert got[k] == want[k], k
     assert spark.read.parquet(os.path.join(folder, "q")).where("reason <> 'malformed_line' "
                                                                 "AND reason <> 'no_records'").count() == rejected
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_refresh_matches_model(spark, data_dir, scale):
+    import tempfile
+    from html.parser import HTMLParser
+
+    from admitlake.plans import refresh as jobs
+    from admitlake.schemas import EXTRACTED_COLUMNS
+    from admitlake.sources import applicants_table as A
+    from test_extract_model import model_page
+
+    class Links(HTMLParser):
+        def __init__(self):
+            super().__init__(convert_charrefs=False)
+            self.ids = set()
+
+        def handle_starttag(self, tag, attrs):
+            href = dict(attrs).get("href") if tag == "a" else None
+            if href and "/result/" in href:
+                last = href.rsplit("/", 1)[-1]
+                if last.isascii() and last.isdigit():
+                    self.ids.add(int(last))
+
+    def stored_id(url):
+        url = url or ""
+        m = re.match(r"[0-9]+", url[url.index("/result/") + 8:]) if "/result/" in url else None
+        return int(m.group(0)) if m else None
+
+    folder = os.path.join(data_dir, scale)
+    apps, pages = read_table(spark, folder, "applicants"), read_table(spark, folder, "survey_pages")
+    unis, progs = read_table(spark, folder, "university_names"), read_table(spark, folder, "program_names")
+    universities, programs = dictionary_of(unis), dictionary_of(progs)
+    stored = apps.collect()
+    known = {i for i in (stored_id(r.url) for r in stored) if i is not None}
+    stored_facts = {tuple(r[c] for c in EXTRACTED_COLUMNS) for r in stored if stored_id(r.url) is None}
+
+    page_rows = pages.select("fetch_id", "crawl_id", "page", "html").collect()
+    new_pages, crawls = {}, set()
+    for p in page_rows:
+        parser = Links()
+        parser.feed(p.html)
+        parser.close()
+        crawls.add(p.crawl_id)
+        if parser.ids - known:
+            new_pages.setdefault(p.crawl_id, set()).add(p.page)
+    kept = set()
+    for c in crawls:
+        stale, n, new = 0, 1, new_pages.get(c, set())
+        while stale < 5 and n <= max(new, default=0):
+            kept, stale = (kept | {(c, n)}, 0) if n in new else (kept, stale + 1)
+            n += 1
+    records = []
+    for p in page_rows:
+        if (p.crawl_id, p.page) in kept:
+            for h, _d, _c, f in model_page(p.html):
+                records.append(((p.crawl_id, p.page, p.fetch_id, h), f))
+    want, taken, seen_facts = [], set(), set()
+    for _order, f in sorted(records, key=lambda x: x[0]):
+        if any(f[s] is not None and not DECIMAL.fullmatch(f[s]) for s in ("gpa", "gre", "gre_v", "gre_aw")):
+            continue
+        facts = tuple(float(f[c]) if c in ("gpa", "gre", "gre_v", "gre_aw") and f[c] is not None else f[c]
+                      for c in EXTRACTED_COLUMNS)
+        rid = stored_id(f["url"])
+        if rid is not None:
+            if rid in known or rid in taken:
+                continue
+            taken.add(rid)
+        elif facts in stored_facts or facts in seen_facts:
+            continue
+        else:
+            seen_facts.add(facts)
+        a, b = split_model(f["program"] or "")
+        want.append(facts + (normalize_program_model(a, programs), normalize_university_model(b, universities)))
+
+    assert want, "the pages should hold results not yet stored"
+    work = tempfile.mkdtemp(prefix="refresh-model-")
+    table = os.path.join(work, "applicants")
+    A.conformed(apps).write.parquet(table)
+    before = max(r.p_id for r in stored)
+    added = jobs.refresh(spark, pages, table, unis, progs, os.path.join(work, "q")).collect()
+    keys = [r.p_id for r in added]
+    assert len(set(keys)) == len(keys) and all(k > before for k in keys)
+    got = [tuple(r[c] for c in EXTRACTED_COLUMNS) + (r.llm_generated_program, r.llm_generated_university)
+           for r in added]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
