@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is shipped whole to every executor.
+# Largest side shipped whole to every executor: at most this many rows and about
+# this many bytes of row content (measured as the JSON text of the rows).
 BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it under ``max_rows``.
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring it under both bounds.
 
-    Beyond the bound the DataFrame is returned unchanged, so the planner falls
-    back to a shuffled join (with adaptive skew splitting).
+    At most ``max_rows + 1`` rows are read for the check. Beyond either bound the
+    DataFrame is returned unchanged, so the planner falls back to a shuffled join
+    (with adaptive skew splitting).
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    probe = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))), F.lit(0)).alias("size"))
+    rows, size = probe.first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
