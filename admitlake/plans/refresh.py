@@ -58,7 +58,8 @@ def new_rows(records: DataFrame, stored: DataFrame, universities: DataFrame, pro
     matched = stored_idless.join(
         candidates, [stored_idless[c].eqNullSafe(candidates[c]) for c in EXTRACTED_COLUMNS], "left_semi")
     without = idless.join(matched, [idless[c].eqNullSafe(matched[c]) for c in EXTRACTED_COLUMNS], "left_anti")
-    fresh = with_id.unionByName(without)
+    # Read twice below (for the names and for the join back), so written once.
+    fresh = materialize(with_id.unionByName(without), "fresh_records")
     names = standardize_texts(fresh.select(F.coalesce(F.col("program"), F.lit("")).alias("program_text")),
                               universities, programs)
     enriched = fresh.join(names, F.coalesce(fresh["program"], F.lit("")) == names["program_text"], "left")
