@@ -300,7 +300,7 @@ class RejectedRecords(ValueError):
 
 
 def accepted_batch(files: DataFrame, first_key: Column | int, on_reject: str = "fail",
-                   parsed: DataFrame | None = None) -> DataFrame:
+                   parsed: DataFrame | None = None, checked: DataFrame | None = None) -> DataFrame:
     """Accepted records as applicants rows with keys ``first_key``, ``first_key`` + 1, ...
     in order of (file_id, pos).
 
@@ -311,9 +311,12 @@ def accepted_batch(files: DataFrame, first_key: Column | int, on_reject: str = "
     the persisted checks) and subtracting the file's first number ranks them
     within the file; only the one-row-per-file table moves, never the records.
     With ``on_reject='fail'`` any rejected record raises before anything is
-    returned; ``'skip'`` leaves the rejects out.
+    returned; ``'skip'`` leaves the rejects out. ``checked`` may be given as an
+    already persisted ``checked_records`` frame, which the caller then releases
+    after writing the batch; otherwise one is persisted here.
     """
-    checked = checked_records(parse_files(files) if parsed is None else parsed).persist()
+    if checked is None:
+        checked = checked_records(parse_files(files) if parsed is None else parsed).persist()
     if on_reject == "fail":
         if checked.where(F.col("reason").isNotNull()).limit(1).count():
             checked.unpersist()
