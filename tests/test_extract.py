@@ -1,6 +1,5 @@
 """Extraction: rendered result pages give back the rows they were rendered from."""
 
-from pyspark.sql import functions as F
 
 from admitlake.operators import extract as X
 from admitlake.operators import incremental as I

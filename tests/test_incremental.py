@@ -12,7 +12,7 @@ from admitlake.plans import refresh as refresh_jobs
 from admitlake.schemas import APPLICANTS
 from admitlake.sources import applicants_table as A
 from admitlake.streaming.refresh_stream import run_refresh_stream
-from test_extract import RESULTS, detail_row, head_row, page, render
+from test_extract import RESULTS, page, render
 
 
 def walk_model(new_pages, stale_run=5):
