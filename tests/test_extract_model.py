@@ -176,3 +176,41 @@ def test_extraction_matches_model(spark, data_dir, scale):
     assert pairs == {k: v[:2] for k, v in want.items()}
     for k, (_d, _c, fields) in want.items():
         assert {f: got[k][f] for f in fields} == fields, k
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rows_and_record_counts_match_model(spark, data_dir, scale):
+    pages = read_table(spark, os.path.join(data_dir, scale), "survey_pages")
+    want_rows, want_records = set(), {}
+    for p in pages.select("fetch_id", "crawl_id", "html").collect():
+        tree = Tree(p.html)
+        tree.feed(p.html)
+        tree.finish()
+        rows = [n for n in tree.all if n.tag == "tr"]
+        want_rows |= {(p.fetch_id, i, sum(1 for d in r.descendants() if d.tag == "td")) for i, r in enumerate(rows)}
+        want_records[p.crawl_id] = want_records.get(p.crawl_id, 0) + len(model_page(p.html))
+    assert {tuple(r) for r in X.page_table_rows(pages).collect()} == want_rows
+    assert {r.crawl_id: r.records for r in X.crawl_summary(pages).collect()} == want_records
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_full_crawl_enrich_matches_model(spark, data_dir, scale):
+    import tempfile
+
+    from admitlake.plans import refresh as jobs
+    from test_models import dictionary_of, normalize_program_model, normalize_university_model, split_model
+    folder = os.path.join(data_dir, scale)
+    pages = read_table(spark, folder, "survey_pages")
+    unis, progs = read_table(spark, folder, "university_names"), read_table(spark, folder, "program_names")
+    universities, programs = dictionary_of(unis), dictionary_of(progs)
+    out = jobs.full_crawl_enrich(spark, pages, unis, progs, os.path.join(tempfile.mkdtemp(prefix="enrich-"), "o"))
+    got = {(r.fetch_id, r.head_pos): r.asDict() for r in out.collect()}
+    want = {}
+    for p in pages.select("fetch_id", "html").collect():
+        for h, _d, _c, f in model_page(p.html):
+            a, b = split_model(f["program"] or "")
+            want[(p.fetch_id, h)] = dict(f, llm_generated_program=normalize_program_model(a, programs),
+                                         llm_generated_university=normalize_university_model(b, universities))
+    assert set(got) == set(want)
+    for k, f in want.items():
+        assert {c: got[k][c] for c in f} == f, k

@@ -494,3 +494,16 @@ def test_refresh_matches_model(spark, data_dir, scale):
     got = [tuple(r[c] for c in EXTRACTED_COLUMNS) + (r.llm_generated_program, r.llm_generated_university)
            for r in added]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_encoding_reader_matches_model(spark, data_dir, scale):
+    files = read_table(spark, os.path.join(data_dir, scale), "export_files")
+    want = {}
+    for f in files.select("file_id", "content").collect():
+        try:
+            text = bytes(f.content).decode("utf-8")
+            want[f.file_id] = ("UTF-8", text[1:] if text.startswith("﻿") else text)
+        except UnicodeDecodeError:
+            want[f.file_id] = ("ISO-8859-1", bytes(f.content).decode("latin-1"))
+    assert {r.file_id: (r.encoding, r.text) for r in E.read_records_any_encoding(files).collect()} == want
