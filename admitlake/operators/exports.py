@@ -81,7 +81,10 @@ def parse_files(files: DataFrame) -> DataFrame:
     with_doc = base.select("file_id", "text", first_is_record.alias("first_is_record"), doc.alias("doc"))
     jsonl = F.col("first_is_record") | F.col("doc").isNull()
     doc_trim = strip_ws(F.col("doc"))
-    kind = F.when(doc_trim.startswith("["), "array").when(doc_trim.startswith("{"), "object")
+    # The document's kind is read several times below; one column, computed once.
+    with_doc = with_doc.select(
+        "*", F.when(doc_trim.startswith("["), "array").when(doc_trim.startswith("{"), "object").alias("_kind"))
+    kind = F.col("_kind")
     def doc_elements(of: T.DataType) -> Column:
         arr = F.from_json(F.col("doc"), T.ArrayType(of), STRICT_JSON)
         rows = F.from_json(F.col("doc"), T.StructType([T.StructField("rows", T.ArrayType(of))]), STRICT_JSON)["rows"]
@@ -179,8 +182,8 @@ def flatten_page_records(files: DataFrame) -> DataFrame:
 
 # Key sets -------------------------------------------------------------------
 
-def is_master_keyed(rec: Column) -> Column:
-    keys = _keys(rec)
+def is_master_keyed(rec: Column, keys: Column | None = None) -> Column:
+    keys = _keys(rec) if keys is None else keys
     return F.exists(F.array(*[F.lit(k) for k in MASTER_MARKERS]), lambda k: F.array_contains(keys, k))
 
 
@@ -226,14 +229,15 @@ def _score_check(rec: Column, key: str) -> tuple[Column, Column]:
     return value, ~(is_null | is_number | good_text)
 
 
-def check_record(rec: Column, texts: Column | None = None) -> Column:
+def check_record(rec: Column, texts: Column | None = None, keys: Column | None = None) -> Column:
     """Struct (master, conformed..., reason, accepted, gpa, gre, gre_v, gre_aw) of one record.
 
     ``texts`` is ``record_texts`` of the record's JSON text; without it numbers are
-    given in Spark's normalized form.
+    given in Spark's normalized form. ``keys`` is the record's key list when
+    already computed as a column (it is read once per key tested).
     """
-    master = is_master_keyed(rec)
-    keys = _keys(rec)
+    keys = _keys(rec) if keys is None else keys
+    master = is_master_keyed(rec, keys)
 
     def variant(key_map: dict[str, str]) -> Column:
         missing = ~F.forall(F.array(*[F.lit(k) for k in key_map]), lambda k: F.array_contains(keys, k))
@@ -253,9 +257,12 @@ def check_record(rec: Column, texts: Column | None = None) -> Column:
 def checked_records(parsed: DataFrame) -> DataFrame:
     """One row per record with its check: (file_id, pos, line_no, master, row, reason, scores...)."""
     recs = parsed.select("file_id", F.inline("records"))
-    # Its own projection, so the text of a record is parsed once, not once per key.
-    recs = recs.select("file_id", "pos", "line_no", "rec", record_texts(F.col("raw")).alias("texts"))
-    checked = recs.select("file_id", "pos", "line_no", check_record(F.col("rec"), F.col("texts")).alias("k"))
+    # Its own projection, so the text and the key list of a record are computed
+    # once, not once per key tested.
+    recs = recs.select("file_id", "pos", "line_no", "rec", record_texts(F.col("raw")).alias("texts"),
+                       _keys(F.col("rec")).alias("keys"))
+    checked = recs.select("file_id", "pos", "line_no",
+                          check_record(F.col("rec"), F.col("texts"), F.col("keys")).alias("k"))
     return checked.select(
         "file_id", F.col("pos").cast("int"), "line_no", F.col("k.master").alias("master"),
         F.col("k.c.row").alias("row"), F.col("k.c.reason").alias("reason"),
