@@ -507,3 +507,30 @@ def test_encoding_reader_matches_model(spark, data_dir, scale):
         except UnicodeDecodeError:
             want[f.file_id] = ("ISO-8859-1", bytes(f.content).decode("latin-1"))
     assert {r.file_id: (r.encoding, r.text) for r in E.read_records_any_encoding(files).collect()} == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_gpa_quartiles_are_group_values_near_their_ranks(spark, data_dir, scale):
+    import bisect
+    import math
+
+    from admitlake.operators import reports as R
+    apps = read_table(spark, os.path.join(data_dir, scale), "applicants")
+    groups = {}
+    for r in apps.select("degree", "status", "gpa").collect():
+        if r.degree is None or r.gpa is None or math.isnan(r.gpa) or r.gpa > 5:
+            continue
+        low = (r.status or "").lower()
+        cls = "Accepted" if "accepted" in low else "Rejected" if "rejected" in low else "Other"
+        groups.setdefault((r.degree, cls), []).append(r.gpa)
+    got = {(r.degree, r.admission_status): r for r in R.gpa_quantiles_by_degree(apps).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[key].n == n
+        for q, v in ((0.25, got[key].q1), (0.5, got[key].median), (0.75, got[key].q3)):
+            lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
+            assert lo < hi, (key, q, v)
+            nearest = min(abs(r - q * n) for r in (lo, hi - 1, lo + 1, hi))
+            assert nearest <= 0.01 * n + 1, (key, q, v)
