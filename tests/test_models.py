@@ -534,3 +534,48 @@ def test_gpa_quartiles_are_group_values_near_their_ranks(spark, data_dir, scale)
             assert lo < hi, (key, q, v)
             nearest = min(abs(r - q * n) for r in (lo, hi - 1, lo + 1, hi))
             assert nearest <= 0.01 * n + 1, (key, q, v)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_text_jobs_match_model(spark, data_dir, scale):
+    from admitlake.plans import standardize as jobs
+    folder = os.path.join(data_dir, scale)
+    texts = {r[0] for r in read_table(spark, folder, "applicants").select("program").distinct().collect()}
+
+    got = {r.program_text: (r.program, r.university) for r in jobs.split_program_university(spark, folder).collect()}
+    assert got == {(t or ""): split_model(t) for t in texts}
+
+    got = {r.name: (r.title, r.university_title) for r in jobs.title_case_names(spark, folder).collect()}
+    assert got == {t: (title_model(t), uni_title(t)) for t in texts if t is not None}
+
+    def fix_university(u):
+        for pattern, full in UNI_ALIASES:
+            if re.fullmatch(pattern, u, re.I):
+                u = full
+                break
+        return UNI_FIXES.get(u, u)
+
+    want = {}
+    for t in (t for t in texts if t is not None):
+        head, comma, rest = t.partition(",")
+        want[("program", head.strip())] = PROGRAM_FIXES.get(head.strip(), head.strip())
+        if comma:
+            want[("university", rest.strip())] = fix_university(rest.strip())
+    got = {(r.kind, r.name): r.fixed_name for r in jobs.apply_aliases(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_new_ids_and_written_replies_match_model(spark, data_dir, scale):
+    from admitlake.plans import incremental as inc
+    from admitlake.plans import standardize as jobs
+    folder = os.path.join(data_dir, scale)
+    known = {r.result_id for r in inc.known_result_ids(spark, folder).collect()}
+    links = {tuple(r) for r in inc.page_result_ids(spark, folder).collect()}
+    assert {tuple(r) for r in inc.new_result_ids(spark, folder).collect()} == {(f, i) for f, i in links
+                                                                               if i not in known}
+    parsed = {r.reply_id: (r.std_program, r.std_university)
+              for r in M.parse_model_replies(read_table(spark, folder, "model_replies")).collect()}
+    written = {r.reply_id: (r.copies, r.llm_generated_program, r.llm_generated_university)
+               for r in jobs.write_jsonl(spark, folder).collect()}
+    assert written == {k: (2, *v) for k, v in parsed.items()}
