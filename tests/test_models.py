@@ -579,3 +579,94 @@ def test_new_ids_and_written_replies_match_model(spark, data_dir, scale):
     written = {r.reply_id: (r.copies, r.llm_generated_program, r.llm_generated_university)
                for r in jobs.write_jsonl(spark, folder).collect()}
     assert written == {k: (2, *v) for k, v in parsed.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_matches_model(spark, data_dir, scale):
+    files = read_table(spark, os.path.join(data_dir, scale), "export_files")
+    want = set()
+    for f in files.select("file_id", "content").collect():
+        text = _decode(bytes(f.content))
+        lines = [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")]
+        firsts = [ln.strip() for ln in lines if ln.strip()]
+        first_ok, first = _try_loads(firsts[0]) if firsts else (False, None)
+        doc_ok, _doc = _try_loads(text) if text.strip() else (False, None)
+        if (first_ok and isinstance(first, dict) and "rows" not in first) or not doc_ok:
+            for no, ln in enumerate(lines, 1):
+                if ln.strip():
+                    ok, v = _try_loads(ln.strip())
+                    if not (ok and isinstance(v, dict)):
+                        want.add((f.file_id, "malformed_line", None, no))
+        records = model_records(bytes(f.content))
+        if not records:
+            want.add((f.file_id, "no_records", None, None))
+        for pos, rec in enumerate(records):
+            reason, _scores = check_model(rec)
+            if reason:
+                want.add((f.file_id, reason, pos, None))
+    assert {tuple(r) for r in E.quarantine(files).collect()} == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_matches_model(spark, data_dir, scale):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from admitlake.schemas import EXTRACTED_COLUMNS
+    from admitlake.sources import applicants_table as A
+    from admitlake.streaming.refresh_stream import run_refresh_stream
+    from test_extract_model import model_page
+
+    def stored_id(url):
+        url = url or ""
+        m = re.match(r"[0-9]+", url[url.index("/result/") + 8:]) if "/result/" in url else None
+        return int(m.group(0)) if m else None
+
+    folder = os.path.join(data_dir, scale)
+    apps, pages = read_table(spark, folder, "applicants"), read_table(spark, folder, "survey_pages")
+    unis, progs = read_table(spark, folder, "university_names"), read_table(spark, folder, "program_names")
+    universities, programs = dictionary_of(unis), dictionary_of(progs)
+    stored = apps.collect()
+    known = {i for i in (stored_id(r.url) for r in stored) if i is not None}
+    stored_facts = {tuple(r[c] for c in EXTRACTED_COLUMNS) for r in stored if stored_id(r.url) is None}
+    records = []
+    for p in pages.select("fetch_id", "landed_at", "html").collect():
+        for h, _d, _c, f in model_page(p.html):
+            records.append(((p.landed_at, p.fetch_id, h), f))
+    want, taken, seen = [], set(), set()
+    for _order, f in sorted(records, key=lambda x: x[0]):
+        if any(f[s] is not None and not DECIMAL.fullmatch(f[s]) for s in ("gpa", "gre", "gre_v", "gre_aw")):
+            continue
+        facts = tuple(float(f[c]) if c in ("gpa", "gre", "gre_v", "gre_aw") and f[c] is not None else f[c]
+                      for c in EXTRACTED_COLUMNS)
+        rid = stored_id(f["url"])
+        if rid is not None:
+            if rid in known or rid in taken:
+                continue
+            taken.add(rid)
+        elif facts in stored_facts or facts in seen:
+            continue
+        else:
+            seen.add(facts)
+        a, b = split_model(f["program"] or "")
+        want.append(facts + (normalize_program_model(a, programs), normalize_university_model(b, universities)))
+
+    work = tempfile.mkdtemp(prefix="stream-model-")
+    table, landing = os.path.join(work, "applicants"), os.path.join(work, "landing")
+    A.conformed(apps).write.parquet(table)
+    cuts = sorted({r.landed_at for r in pages.select("landed_at").collect()})
+    waves = [cuts[len(cuts) * i // 3] for i in range(1, 3)]
+    bounds = [None] + waves + [None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("landed_at") >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col("landed_at") < F.lit(hi))
+        pages.where(cond).coalesce(1).write.mode("append").parquet(landing)
+    added = run_refresh_stream(spark, landing, table, unis, progs, checkpoint=os.path.join(work, "ckpt"),
+                               quarantine_path=os.path.join(work, "q"), max_files_per_trigger=1).collect()
+    got = [tuple(r[c] for c in EXTRACTED_COLUMNS) + (r.llm_generated_program, r.llm_generated_university)
+           for r in added]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
