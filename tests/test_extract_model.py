@@ -153,6 +153,7 @@ def model_page(html):
                 comment = p.content(html).strip() if p else None
         fields.update(badge)
         fields["comments"] = comment
+        fields["_parts"] = (university, program)
         out.append((h, d, h + 2 if h + 2 < len(rows) else None, fields))
     return out
 
@@ -175,7 +176,16 @@ def test_extraction_matches_model(spark, data_dir, scale):
     assert set(got) == set(want)
     assert pairs == {k: v[:2] for k, v in want.items()}
     for k, (_d, _c, fields) in want.items():
-        assert {f: got[k][f] for f in fields} == fields, k
+        assert {f: got[k][f] for f in fields if f != "_parts"} == {f: v for f, v in fields.items() if f != "_parts"}, k
+    header = {(r.fetch_id, r.head_pos): tuple(r)[2:] for r in X.extract_header_fields(pages).collect()}
+    assert header == {k: (*f["_parts"], f["degree"], f["date_added"], f["url"]) for k, (_d, _c, f) in want.items()}
+    decision = {(r.fetch_id, r.head_pos): r.status for r in X.extract_decision(pages).collect()}
+    assert decision == {k: f["status"] for k, (_d, _c, f) in want.items()}
+    badge_cols = ("term", "us_or_international", "gre", "gre_v", "gre_aw", "gpa")
+    badges = {(r.fetch_id, r.head_pos): tuple(r)[2:] for r in X.extract_badges(pages).collect()}
+    assert badges == {k: tuple(f[c] for c in badge_cols) for k, (_d, _c, f) in want.items()}
+    comments = {(r.fetch_id, r.head_pos): r.comments for r in X.extract_comment(pages).collect()}
+    assert comments == {k: f["comments"] for k, (_d, _c, f) in want.items()}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -209,7 +219,8 @@ def test_full_crawl_enrich_matches_model(spark, data_dir, scale):
     for p in pages.select("fetch_id", "html").collect():
         for h, _d, _c, f in model_page(p.html):
             a, b = split_model(f["program"] or "")
-            want[(p.fetch_id, h)] = dict(f, llm_generated_program=normalize_program_model(a, programs),
+            row = {c: v for c, v in f.items() if c != "_parts"}
+            want[(p.fetch_id, h)] = dict(row, llm_generated_program=normalize_program_model(a, programs),
                                          llm_generated_university=normalize_university_model(b, universities))
     assert set(got) == set(want)
     for k, f in want.items():
