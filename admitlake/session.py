@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,22 +76,18 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
     Operators backed by Arrow batches run library code inside executors, so the
-    package is zipped into the shared work folder and added with ``addPyFile``.
+    package is zipped in a folder of the driver's own and handed to ``addPyFile``,
+    which serves it to every executor. The shared work folder is not involved, so
+    it may be any URI that Spark can write to.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    import zipfile
-
     root = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(work_dir(spark), "admitlake", "pyfiles", uuid.uuid4().hex)
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "admitlake.zip")
+    archive = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="admitlake-")), "admitlake.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, files in os.walk(root):
-            if "__pycache__" in folder:
-                continue
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
