@@ -6,11 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .language_id import fit_languages, language
 from .packing import pack_documents
 from .toxicity import MAX_TRAINING_TEXTS, ToxicityModel, fit_toxicity, toxicity
+from .url_filter import judge_urls
 
 TOXIC_FROM = 0.3
 
+# Sites taken into the corpus, and sections of them left out.
+ALLOWED_SITES = ["com/", "www.example.com/en/"]
+BLOCKED_SITES = ["example.com/en/", "net/es/", "net/fr/"]
+
 
 def held_out(parts: int) -> Column:
     """Whether a document belongs to the part that is kept away from training."""
@@ -37,3 +43,18 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document packed into training sequences of 512 to 8,192 tokens."""
     return pack_documents(read_table(spark, folder, "documents"))
+
+
+def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed, and by which rule."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(pages, ALLOWED_SITES, BLOCKED_SITES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the texts outside the held-out quarter."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = fit_languages(docs.filter(~F.coalesce(held_out(4), F.lit(False))))
+    found = docs.select("doc_id", F.coalesce(held_out(4), F.lit(False)).alias("held_out"),
+                        language(docs, model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
