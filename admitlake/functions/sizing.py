@@ -15,12 +15,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only after measuring it under both bounds.
 
-    At most ``max_rows + 1`` rows are read for the check. Beyond either bound the
-    DataFrame is returned unchanged, so the planner falls back to a shuffled join
-    (with adaptive skew splitting).
+    The check is one aggregate: every task sends a count and a size, no rows. It
+    runs the plan of ``df``, so a costly one should be a written table by now.
+    Beyond either bound the DataFrame is returned unchanged, so the planner falls
+    back to a shuffled join (with adaptive skew splitting).
     """
-    probe = df.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))), F.lit(0)).alias("size"))
-    rows, size = probe.first()
+    rows, size = df.agg(
+        F.count(F.lit(1)),
+        F.coalesce(F.sum(F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))), F.lit(0))).first()
     return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
