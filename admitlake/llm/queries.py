@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .decontaminate import covered_words, mark_contaminated
 from .language_id import fit_languages, language
 from .packing import pack_documents
 from .toxicity import MAX_TRAINING_TEXTS, ToxicityModel, fit_toxicity, toxicity
@@ -58,3 +59,13 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = docs.select("doc_id", F.coalesce(held_out(4), F.lit(False)).alias("held_out"),
                         language(docs, model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat ten words in a row of a benchmark item, and which items."""
+    found = mark_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    hit = covered_words(F.col("passages"))
+    return found.select("doc_id", F.col("n_words").cast("long").alias("n_words"), hit.alias("n_hit"),
+                        F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort("item_ids"), ","), 256).alias("items_sha256"),
+                        (hit > 0).alias("contaminated"))
