@@ -9,6 +9,7 @@ from ..sources.tables import read_table
 from .decontaminate import covered_words, mark_contaminated
 from .language_id import fit_languages, language
 from .packing import pack_documents
+from .personal_data import KINDS, find_personal_data, fit_spans
 from .toxicity import MAX_TRAINING_TEXTS, ToxicityModel, fit_toxicity, toxicity
 from .url_filter import judge_urls
 
@@ -69,3 +70,21 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
                         F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join(F.array_sort("item_ids"), ","), 256).alias("items_sha256"),
                         (hit > 0).alias("contaminated"))
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, by kind in the order of ``KINDS`` and then by start."""
+    order = F.array(*map(F.lit, KINDS))
+    sortable = F.transform(spans, lambda s: F.struct(F.array_position(order, s.kind), s.start, s.end, s.kind.alias("kind")))
+    named = F.transform(F.array_sort(sortable), lambda s: F.concat_ws(":", s.kind, s["start"], s["end"]))
+    return F.array_join(named, ",")
+
+
+def find_private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, fit_spans(docs)).select("doc_id", "strict_spans", "model_spans")
+    spans = F.concat("strict_spans", "model_spans")
+    count = lambda kind: F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(_listed(F.col("strict_spans")), 256).alias("base_sha256"),
+                        _listed(spans).alias("spans"))
