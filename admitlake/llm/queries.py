@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .decontaminate import covered_words, mark_contaminated
 from .language_id import fit_languages, language
+from .near_duplicates import find_groups
 from .packing import pack_documents
 from .personal_data import KINDS, find_personal_data, fit_spans
 from .toxicity import MAX_TRAINING_TEXTS, ToxicityModel, fit_toxicity, toxicity
@@ -88,3 +89,11 @@ def find_private_spans(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, KINDS), F.sha2(_listed(F.col("strict_spans")), 256).alias("base_sha256"),
                         _listed(spans).alias("spans"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest doc_id of its group of near duplicates."""
+    found = find_groups(read_table(spark, folder, "documents").select("doc_id", "text"))
+    smallest = found.groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    return (found.join(smallest.filter(F.col("component").isNotNull()), "component", "left")
+            .select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")))
