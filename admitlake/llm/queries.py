@@ -11,6 +11,7 @@ from .language_id import fit_languages, language
 from .near_duplicates import find_groups
 from .packing import pack_documents
 from .personal_data import KINDS, find_personal_data, fit_spans
+from .quality import judge_quality
 from .toxicity import MAX_TRAINING_TEXTS, ToxicityModel, fit_toxicity, toxicity
 from .url_filter import judge_urls
 
@@ -97,3 +98,8 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     smallest = found.groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return (found.join(smallest.filter(F.col("component").isNotNull()), "component", "left")
             .select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")))
+
+
+def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept."""
+    return judge_quality(read_table(spark, folder, "documents"))
