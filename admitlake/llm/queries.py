@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .decontaminate import covered_words, mark_contaminated
 from .language_id import fit_languages, language
+from .language_model import score_texts
 from .near_duplicates import find_groups
 from .packing import pack_documents
 from .personal_data import KINDS, find_personal_data, fit_spans
@@ -103,3 +104,10 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of every document and whether it is kept."""
     return judge_quality(read_table(spark, folder, "documents"))
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under models learned from six sevenths of them."""
+    docs = (read_table(spark, folder, "documents")
+            .select("doc_id", "text", F.coalesce(held_out(7), F.lit(False)).alias("held_out")))
+    return score_texts(docs, docs.filter("NOT held_out"))
