@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .decontaminate import covered_words, mark_contaminated
+from .html_extract import extract_text
 from .language_id import fit_languages, language
 from .language_model import score_texts
 from .near_duplicates import find_groups
@@ -111,3 +112,9 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     docs = (read_table(spark, folder, "documents")
             .select("doc_id", "text", F.coalesce(held_out(7), F.lit(False)).alias("held_out")))
     return score_texts(docs, docs.filter("NOT held_out"))
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every stored page."""
+    return (extract_text(read_table(spark, folder, "pages"))
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
