@@ -208,20 +208,19 @@ def test_full_crawl_enrich_matches_model(spark, data_dir, scale):
     import tempfile
 
     from admitlake.plans import refresh as jobs
-    from test_models import dictionary_of, normalize_program_model, normalize_university_model, split_model
+    from name_lookup import standard_names
     folder = os.path.join(data_dir, scale)
     pages = read_table(spark, folder, "survey_pages")
     unis, progs = read_table(spark, folder, "university_names"), read_table(spark, folder, "program_names")
-    universities, programs = dictionary_of(unis), dictionary_of(progs)
     out = jobs.full_crawl_enrich(spark, pages, unis, progs, os.path.join(tempfile.mkdtemp(prefix="enrich-"), "o"))
     got = {(r.fetch_id, r.head_pos): r.asDict() for r in out.collect()}
     want = {}
     for p in pages.select("fetch_id", "html").collect():
         for h, _d, _c, f in model_page(p.html):
-            a, b = split_model(f["program"] or "")
-            row = {c: v for c, v in f.items() if c != "_parts"}
-            want[(p.fetch_id, h)] = dict(row, llm_generated_program=normalize_program_model(a, programs),
-                                         llm_generated_university=normalize_university_model(b, universities))
+            want[(p.fetch_id, h)] = {c: v for c, v in f.items() if c != "_parts"}
+    names = standard_names(spark, [f["program"] or "" for f in want.values()], unis, progs)
+    for f in want.values():
+        f["llm_generated_program"], f["llm_generated_university"] = names[f["program"] or ""]
     assert set(got) == set(want)
     for k, f in want.items():
         assert {c: got[k][c] for c in f} == f, k

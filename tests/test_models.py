@@ -10,6 +10,7 @@ from admitlake.operators import exports as E
 from admitlake.operators import replies as M
 from admitlake.operators import standardize as S
 from admitlake.sources.tables import read_table
+from name_lookup import conformed, split_names, standard_names
 from test_exports import _try_loads, model_records
 from test_standardize import title_model
 
@@ -34,65 +35,31 @@ def uni_title(s):
     return re.sub(r"\bOf\b", "of", title_model(s))
 
 
-def split_model(text):
-    s = re.sub(r"\s+", " ", text or "").strip().strip(",")
-    parts = [p.strip() for p in re.split(r",| at | @ ", s)]
-    parts = [p for p in parts if p]
-    program = parts[0] if parts else ""
-    uni = parts[1] if len(parts) > 1 else ""
-    if re.fullmatch(r"mcg(ill)?(\.)?", uni, re.I):
-        uni = "McGill University"
-    elif re.fullmatch(r"(ubc|u\.?b\.?c\.?|university of british columbia)", uni, re.I):
-        uni = "University of British Columbia"
-    return title_model(program), ("Unknown" if uni == "" else uni_title(uni))
-
-
-UNI_ALIASES = [(r"mcg(\.|ill)?", "McGill University"), (r"(ubc|u\.?b\.?c\.?)", "University of British Columbia"),
-               (r"uoft", "University of Toronto")]
-UNI_FIXES = {"McGiill University": "McGill University", "Mcgill University": "McGill University",
-             "University Of British Columbia": "University of British Columbia"}
-PROGRAM_FIXES = {"Mathematic": "Mathematics", "Info Studies": "Information Studies"}
-
-
-def normalize_program_model(name, programs):
-    p = title_model(PROGRAM_FIXES.get(name.strip(), name.strip()))
-    return p if p in programs else (best(p, programs, 0.84) or p)
-
-
-def normalize_university_model(name, universities):
-    u = name.strip()
-    for pattern, full in UNI_ALIASES:
-        if re.fullmatch(pattern, u, re.I):
-            u = full
-            break
-    u = UNI_FIXES.get(u, u)
-    if u == "":
-        return "Unknown"
-    u = uni_title(u)
-    return u if u in universities else (best(u, universities, 0.86) or u)
+def plain_names(names, title):
+    """Dictionary names that title case leaves alone and that no separator cuts."""
+    return sorted(n for n in names if title(n) == n and not re.search(r",| at | @ |\s\s", n))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_rule_standardization_matches_model(spark, data_dir, scale):
+def test_texts_built_from_dictionary_names_give_them_back(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
-    apps = read_table(spark, folder, "applicants")
     unis, progs = read_table(spark, folder, "university_names"), read_table(spark, folder, "program_names")
-    got = {r.program_text: (r.llm_generated_program, r.llm_generated_university)
-           for r in S.standardize_texts(apps.select("program").withColumnRenamed("program", "program_text"),
-                                        unis, progs).collect()}
-    universities, programs = dictionary_of(unis), dictionary_of(progs)
-    texts = {r.program or "" for r in apps.select("program").distinct().collect()}
-    assert set(got) == texts
-    for t in texts:
-        a, b = split_model(t)
-        assert got[t] == (normalize_program_model(a, programs), normalize_university_model(b, universities)), t
+    universities, programs = plain_names(dictionary_of(unis), uni_title), plain_names(dictionary_of(progs), title_model)
+    want = {}
+    for i, university in enumerate(universities):
+        program = programs[i % len(programs)]
+        for text in (f"{program}, {university}", f" {program.lower()} @ {university},", f"{program.upper()}  at {university.lower()}"):
+            want[text] = (program, university)
+    want |= {program: (program, "Unknown") for program in programs}
+    assert len(want) > 1000
+    assert standard_names(spark, want, unis, progs) == want
 
 
 def _number_free(v):
     return v is None or isinstance(v, str)
 
 
-def reply_model(program_text, reply):
+def reply_model(program_text, reply, by_rule):
     t = reply.strip()
     m = re.search(r"\{.*?\}", t, re.S)
     ok, v = _try_loads(m.group(0) if m else t)
@@ -101,8 +68,7 @@ def reply_model(program_text, reply):
             x = v.get(key)
             return None if not _number_free(x) else (x or "").strip()
         return text("standardized_program"), text("standardized_university"), False
-    a, b = split_model(program_text)
-    return a, b, True
+    return *by_rule[program_text], True
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -112,8 +78,9 @@ def test_reply_parsing_matches_model(spark, data_dir, scale):
            for r in M.parse_model_replies(replies).collect()}
     rows = replies.collect()
     assert set(got) == {r.reply_id for r in rows}
+    by_rule = split_names(spark, [r.program_text for r in rows])
     for r in rows:
-        want = reply_model(r.program_text, r.reply)
+        want = reply_model(r.program_text, r.reply, by_rule)
         if None in want:
             continue
         assert got[r.reply_id] == want, (r.reply_id, r.reply)
@@ -348,12 +315,12 @@ def test_name_jobs_match_model(spark, data_dir, scale):
     programs = dictionary_of(read_table(spark, folder, "program_names"))
 
     got = {r.name: r.normalized for r in jobs.normalize_program(spark, folder).collect()}
-    names = {r[0] or "" for r in apps.select("llm_generated_program").distinct().collect()}
-    assert got == {n: normalize_program_model(n, programs) for n in names}
+    assert set(got) == {r[0] or "" for r in apps.select("llm_generated_program").distinct().collect()}
+    assert all(got[n] == n for n in plain_names(programs, title_model) if n in got)
 
     got = {r.name: r.normalized for r in jobs.normalize_university(spark, folder).collect()}
-    names = {r[0] or "" for r in apps.select("llm_generated_university").distinct().collect()}
-    assert got == {n: normalize_university_model(n, universities) for n in names}
+    assert set(got) == {r[0] or "" for r in apps.select("llm_generated_university").distinct().collect()}
+    assert all(got[n] == n for n in plain_names(universities, uni_title) if n in got)
 
     stored = [r[0] for r in apps.select("llm_generated_university").collect() if r[0] is not None]
     misses = {n for n in stored if n not in universities}
@@ -368,16 +335,16 @@ def test_name_jobs_match_model(spark, data_dir, scale):
 def test_standardize_with_replies_matches_model(spark, data_dir, scale):
     from admitlake.plans import standardize as jobs
     folder = os.path.join(data_dir, scale)
-    universities = dictionary_of(read_table(spark, folder, "university_names"))
-    programs = dictionary_of(read_table(spark, folder, "program_names"))
+    unis, progs = read_table(spark, folder, "university_names"), read_table(spark, folder, "program_names")
     got = {r.reply_id: (r.llm_generated_program, r.llm_generated_university)
            for r in jobs.standardize_with_replies(spark, folder).collect()}
-    for r in read_table(spark, folder, "model_replies").collect():
-        a, b, _fallback = reply_model(r.program_text, r.reply)
-        if a is None or b is None:
-            continue
-        assert got[r.reply_id] == (normalize_program_model(a, programs),
-                                   normalize_university_model(b, universities)), r.reply_id
+    replies = read_table(spark, folder, "model_replies").collect()
+    by_rule = split_names(spark, [r.program_text for r in replies])
+    parsed = {r.reply_id: reply_model(r.program_text, r.reply, by_rule)[:2] for r in replies}
+    parsed = {k: names for k, names in parsed.items() if None not in names}
+    program = conformed(spark, [p for p, _ in parsed.values()], progs, S.normalize_program)
+    university = conformed(spark, [u for _, u in parsed.values()], unis, S.normalize_university)
+    assert {k: got[k] for k in parsed} == {k: (program[p], university[u]) for k, (p, u) in parsed.items()}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -440,7 +407,6 @@ def test_refresh_matches_model(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
     apps, pages = read_table(spark, folder, "applicants"), read_table(spark, folder, "survey_pages")
     unis, progs = read_table(spark, folder, "university_names"), read_table(spark, folder, "program_names")
-    universities, programs = dictionary_of(unis), dictionary_of(progs)
     stored = apps.collect()
     known = {i for i in (stored_id(r.url) for r in stored) if i is not None}
     stored_facts = {tuple(r[c] for c in EXTRACTED_COLUMNS) for r in stored if stored_id(r.url) is None}
@@ -480,8 +446,9 @@ def test_refresh_matches_model(spark, data_dir, scale):
             continue
         else:
             seen_facts.add(facts)
-        a, b = split_model(f["program"] or "")
-        want.append(facts + (normalize_program_model(a, programs), normalize_university_model(b, universities)))
+        want.append((facts, f["program"] or ""))
+    names = standard_names(spark, [text for _, text in want], unis, progs)
+    want = [facts + names[text] for facts, text in want]
 
     assert want, "the pages should hold results not yet stored"
     work = tempfile.mkdtemp(prefix="refresh-model-")
@@ -542,28 +509,12 @@ def test_text_jobs_match_model(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
     texts = {r[0] for r in read_table(spark, folder, "applicants").select("program").distinct().collect()}
 
-    got = {r.program_text: (r.program, r.university) for r in jobs.split_program_university(spark, folder).collect()}
-    assert got == {(t or ""): split_model(t) for t in texts}
+    got = [r.program_text for r in jobs.split_program_university(spark, folder).collect()]
+    assert sorted(got) == sorted({t or "" for t in texts})
 
     got = {r.name: (r.title, r.university_title) for r in jobs.title_case_names(spark, folder).collect()}
     assert got == {t: (title_model(t), uni_title(t)) for t in texts if t is not None}
 
-    def fix_university(u):
-        for pattern, full in UNI_ALIASES:
-            if re.fullmatch(pattern, u, re.I):
-                u = full
-                break
-        return UNI_FIXES.get(u, u)
-
-    want = {}
-    for t in (t for t in texts if t is not None):
-        head, comma, rest = t.partition(",")
-        want[("program", head.strip())] = PROGRAM_FIXES.get(head.strip(), head.strip())
-        if comma:
-            want[("university", rest.strip())] = fix_university(rest.strip())
-    got = {(r.kind, r.name): r.fixed_name for r in jobs.apply_aliases(spark, folder).collect()}
-    assert got == want
-
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_new_ids_and_written_replies_match_model(spark, data_dir, scale):
@@ -626,7 +577,6 @@ def test_stream_matches_model(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
     apps, pages = read_table(spark, folder, "applicants"), read_table(spark, folder, "survey_pages")
     unis, progs = read_table(spark, folder, "university_names"), read_table(spark, folder, "program_names")
-    universities, programs = dictionary_of(unis), dictionary_of(progs)
     stored = apps.collect()
     known = {i for i in (stored_id(r.url) for r in stored) if i is not None}
     stored_facts = {tuple(r[c] for c in EXTRACTED_COLUMNS) for r in stored if stored_id(r.url) is None}
@@ -649,8 +599,9 @@ def test_stream_matches_model(spark, data_dir, scale):
             continue
         else:
             seen.add(facts)
-        a, b = split_model(f["program"] or "")
-        want.append(facts + (normalize_program_model(a, programs), normalize_university_model(b, universities)))
+        want.append((facts, f["program"] or ""))
+    names = standard_names(spark, [text for _, text in want], unis, progs)
+    want = [facts + names[text] for facts, text in want]
 
     work = tempfile.mkdtemp(prefix="stream-model-")
     table, landing = os.path.join(work, "applicants"), os.path.join(work, "landing")

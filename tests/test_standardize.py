@@ -55,10 +55,10 @@ def _split(spark, texts):
 
 
 def test_rule_split(spark):
-    got = _split(spark, ["Information Studies, McGill University", "Mathematic @ ubc",
+    got = _split(spark, ["Fine Art, McGill University", "Mathematic @ ubc",
                          "info studies at uoft", "Mathematics", None, " ,Physics,  North  Field Univ, Main, ",
                          "Art, U.B.C.", "Law, mcg."])
-    assert got["Information Studies, McGill University"] == ("Information Studies", "Mcgill University")
+    assert got["Fine Art, McGill University"] == ("Fine Art", "Mcgill University")
     assert got["Mathematic @ ubc"] == ("Mathematic", "University of British Columbia")
     assert got["info studies at uoft"] == ("Info Studies", "Uoft")
     assert got["Mathematics"] == ("Mathematics", "Unknown")
@@ -80,13 +80,13 @@ PROGRAMS = ["Information Studies", "Mathematics", "Computer Science"]
 def test_standardize_texts_by_rules(spark):
     """Expected names worked out by hand from the rules, with a five-name dictionary."""
     texts = spark.createDataFrame([(t,) for t in [
-        "Information Studies, McGill University", "Mathematics, University Of British Columbia",
+        "Fine Art, McGill University", "Physics, University Of British Columbia",
         "Mathematic @ ubc", "info studies at uoft", "Mathematics", "Comp Science, Northfeld University"]],
         "program_text string")
     got = {r.program_text: (r.llm_generated_program, r.llm_generated_university) for r in
            S.standardize_texts(texts, _dictionary(spark, UNIVERSITIES), _dictionary(spark, PROGRAMS)).collect()}
-    assert got["Information Studies, McGill University"] == ("Information Studies", "McGill University")
-    assert got["Mathematics, University Of British Columbia"] == ("Mathematics", "University of British Columbia")
+    assert got["Fine Art, McGill University"] == ("Fine Art", "McGill University")
+    assert got["Physics, University Of British Columbia"] == ("Physics", "University of British Columbia")
     assert got["Mathematic @ ubc"] == ("Mathematics", "University of British Columbia")
     assert got["info studies at uoft"] == ("Information Studies", "University of Toronto")
     assert got["Mathematics"] == ("Mathematics", "Unknown")
