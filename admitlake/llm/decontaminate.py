@@ -1,10 +1,10 @@
 """Finding benchmark passages in documents.
 
 A benchmark item leaks where a document repeats ``window`` of its words in a row.
-Every window must contain its rarest word, so that single word is the prefix to
-join on: a document word that is no such anchor costs one hash lookup, and each
-anchor found fixes where the windows around it would have to lie. Only there are
-the words compared.
+Every window must contain its rarest shingle (``SHINGLE`` words in a row), so that
+single shingle is the prefix to join on: a document shingle that is no such anchor
+costs one hash lookup, and each anchor found fixes where the windows around it would
+have to lie. Only there are the words compared.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from ..functions.sizing import BROADCAST_MAX_ROWS, bounded_broadcast
 from ..session import materialize
 
 WINDOW = 10
+SHINGLE = 3
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Benchmark words joined at once; a larger benchmark takes several passes over the documents.
@@ -28,44 +29,59 @@ def plain_words(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(lower, SEPARATORS), ""), F.array().cast("array<string>"))
 
 
-def _anchors(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """One row per anchor: its word, the passage made of all windows it is the rarest word of, and its place there."""
-    placed = items.select("item", F.posexplode("item_words").alias("place", "word"))
-    vocabulary = bounded_broadcast(placed.select("word").distinct())
-    seen = (docs.select(F.explode("words").alias("word")).join(vocabulary, "word")
-            .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    ranked = (placed.join(seen, "word", "left")
+def _shingles(words: str, size: int) -> Column:
+    """The hash of every run of ``size`` words in the named column; null if there are fewer."""
+    return F.when(F.size(words) >= size, F.transform(
+        F.sequence(F.lit(0), F.size(words) - size),
+        lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)])))
+
+
+def _anchors(docs: DataFrame, items: DataFrame, window: int, size: int) -> DataFrame:
+    """One row per anchor: its shingle, the passage made of all windows it is the rarest shingle of, and its place there."""
+    placed = items.select("item", F.posexplode(_shingles("item_words", size)).alias("place", "shingle"))
+    vocabulary = bounded_broadcast(placed.select("shingle").distinct())
+    seen = (docs.select(F.explode(_shingles("words", size)).alias("shingle")).join(vocabulary, "shingle")
+            .groupBy("shingle").agg(F.count(F.lit(1)).alias("n")))
+    ranked = (placed.join(seen, "shingle", "left")
               .groupBy("item").agg(F.array_sort(F.collect_list(F.struct(
-                  "place", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "place").alias("rank")))).alias("ranks")))
-    width = F.least(F.lit(window), F.size("ranks"))
+                  "place", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle", "place").alias("rank")))).alias("ranks")))
+    width = F.least(F.lit(window), F.size("ranks") + size - 1)
     windows = ranked.select("item", "ranks", width.alias("width"),
-                            F.explode(F.sequence(F.lit(0), F.size("ranks") - width)).alias("first"))
-    rarest = F.array_min(F.slice("ranks.rank", F.col("first") + 1, F.col("width")))
+                            F.explode(F.sequence(F.lit(0), F.size("ranks") + size - 1 - width)).alias("first"))
+    rarest = F.array_min(F.slice("ranks.rank", F.col("first") + 1, F.col("width") - size + 1))
     return (windows.select("item", "width", "first", rarest.alias("rarest"))
-            .groupBy("item", "width", F.col("rarest.word").alias("word"), F.col("rarest.place").alias("place"))
+            .groupBy("item", "width", F.col("rarest.shingle").alias("shingle"), F.col("rarest.place").alias("place"))
             .agg(F.min("first").alias("first"), F.max("first").alias("last"))
             .join(items, "item")
-            .select("word", "width", (F.col("place") - F.col("first")).alias("before"), "item_ids",
+            .select("shingle", "width", (F.col("place") - F.col("first")).alias("before"), "item_ids",
                     F.slice("item_words", F.col("first") + 1, F.col("last") - F.col("first") + F.col("width")).alias("passage")))
 
 
 def _candidates(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """Per document text, the anchors found in it, each with the passage that may lie around it."""
+    """Per document text, the anchors found in it, each with the passage that may lie around it.
+
+    Items and windows shorter than ``SHINGLE`` words are looked up by shingles of their
+    own length, in a pass over the documents for each such length.
+    """
     items = materialize(
         benchmark.select(F.col("item_id").cast("string").alias("item_id"), plain_words(F.col("text")).alias("item_words"))
         .filter(F.size("item_words") > 0)
         .groupBy("item_words").agg(F.collect_set("item_id").alias("item_ids"))
-        .withColumn("item", F.xxhash64("item_words")), "benchmark-items")
-    passes = -(-(items.agg(F.sum(F.size("item_words"))).first()[0] or 0) // WORDS_PER_PASS) or 1
+        .withColumns({"item": F.xxhash64("item_words"),
+                      "shingle_size": F.least(F.lit(SHINGLE), F.lit(window), F.size("item_words"))}), "benchmark-items")
+    sizes = items.groupBy("shingle_size").agg(F.sum(F.size("item_words")).alias("n_words")).collect()
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), plain_words(F.col("text")).alias("words"))
     found = None
-    for part in range(passes):
-        anchors = materialize(_anchors(texts, items.filter(F.pmod("item", F.lit(passes)) == part), window), "benchmark-anchors")
-        near = (texts.select("doc_id", "text_key", F.posexplode("words").alias("at", "word"))
-                .join(F.broadcast(anchors), "word")
-                .select("doc_id", "text_key", F.struct((F.col("at") - F.col("before")).alias("start"), "width", "passage",
-                                                       "item_ids").alias("candidate")))
-        found = near if found is None else found.unionByName(near)
+    for size, n_words in sizes or [(1, 1)]:
+        passes = -(-n_words // WORDS_PER_PASS)
+        for part in range(passes):
+            chosen = items.filter((F.col("shingle_size") == size) & (F.pmod("item", F.lit(passes)) == part))
+            anchors = materialize(_anchors(texts, chosen, window, size), "benchmark-anchors")
+            near = (texts.select("doc_id", "text_key", F.posexplode(_shingles("words", size)).alias("at", "shingle"))
+                    .join(F.broadcast(anchors), "shingle")
+                    .select("doc_id", "text_key", F.struct((F.col("at") - F.col("before")).alias("start"), "width", "passage",
+                                                           "item_ids").alias("candidate")))
+            found = near if found is None else found.unionByName(near)
     return found.groupBy("doc_id", "text_key").agg(F.collect_list("candidate").alias("candidates"))
 
 
@@ -78,7 +94,8 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     An item of fewer than ``window`` words counts as one window; one without words is
     never found, and one without an id marks words only. A null text has no words.
     """
-    near = _candidates(docs, benchmark, window).withColumnRenamed("doc_id", "near_id").withColumnRenamed("text_key", "near_key")
+    near = materialize(_candidates(docs, benchmark, window), "benchmark-candidates")
+    near = bounded_broadcast(near.withColumnsRenamed({"doc_id": "near_id", "text_key": "near_key"}))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     joined = (texts.join(near, F.col("text_key").eqNullSafe(F.col("near_key")) & F.col("doc_id").eqNullSafe(F.col("near_id")), "left")
               .select("doc_id", "text_key", "candidates", plain_words(F.col("text")).alias("words")))
