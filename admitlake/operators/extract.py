@@ -47,12 +47,13 @@ ELEMENT = T.StructType([
     T.StructField("text", T.StringType()), T.StructField("inner", T.StringType()),
     T.StructField("outer", T.StringType()), T.StructField("anc", T.ArrayType(T.IntegerType())),
 ])
-ROW = T.StructType([T.StructField("n_cells", T.IntegerType()),
+ROW = T.StructType([T.StructField("n_cells", T.IntegerType()), T.StructField("is_head", T.BooleanType()),
+                    T.StructField("cells", T.ArrayType(T.IntegerType())),
                     T.StructField("els", T.ArrayType(ELEMENT))])
 ROWS = T.ArrayType(ROW)
 
 _ARROW_ROWS = pa.list_(pa.struct([
-    ("n_cells", pa.int32()),
+    ("n_cells", pa.int32()), ("is_head", pa.bool_()), ("cells", pa.list_(pa.int32())),
     ("els", pa.list_(pa.struct([
         ("idx", pa.int32()), ("tag", pa.string()), ("cls", pa.string()), ("href", pa.string()),
         ("text", pa.string()), ("inner", pa.string()), ("outer", pa.string()),
@@ -60,11 +61,25 @@ _ARROW_ROWS = pa.list_(pa.struct([
 ]))
 
 
+def _mark_heads(rows: list[dict]) -> list[dict]:
+    """Add to each row whether it starts a record, and the positions of its cells among its elements.
+
+    Head rows are those at even offsets within each run of rows with enough cells: a
+    head's next row is its detail row even when it has enough cells itself.
+    """
+    offset = -1
+    for row in rows:
+        offset = offset + 1 if row["n_cells"] >= HEAD_CELLS else -1
+        row["is_head"] = offset % 2 == 0
+        row["cells"] = [e["idx"] for e in row["els"] if e["tag"] == "td"]
+    return rows
+
+
 def _parse_batches(carry: list[str], detail: bool):
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pages = batch.column("html").to_pylist()
-            rows = pa.array([table_rows(h, detail) for h in pages], type=_ARROW_ROWS)
+            rows = pa.array([_mark_heads(table_rows(h, detail)) for h in pages], type=_ARROW_ROWS)
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in carry] + [rows],
                                              names=carry + ["rows"])
     return parse
@@ -83,27 +98,9 @@ def page_rows(pages: DataFrame, carry: list[str] | str = "fetch_id", detail: boo
     return spread(pages.select(*carry, "html")).mapInArrow(_parse_batches(carry, detail), schema)
 
 
-def _run_offsets(rows: Column) -> Column:
-    """Offset of each row inside its run of rows with >= HEAD_CELLS cells (-1 outside runs)."""
-    init = F.struct(F.lit(-1).alias("prev"), F.array().cast("array<int>").alias("offs"))
-
-    def step(acc, row):
-        off = F.when(row["n_cells"] >= HEAD_CELLS,
-                     F.when(acc["prev"] >= 0, acc["prev"] + 1).otherwise(0)).otherwise(-1)
-        return F.struct(off.alias("prev"), F.array_append(acc["offs"], off).alias("offs"))
-
-    return F.aggregate(rows, init, step, lambda acc: acc["offs"])
-
-
 def head_positions(rows: Column) -> Column:
-    """Positions of head rows: even offsets within each run of rows with enough cells.
-
-    A head's next row is its detail row even when it has enough cells itself,
-    which is why only even offsets start records.
-    """
-    offs = _run_offsets(rows)
-    return F.filter(F.sequence(F.lit(0), F.size(rows) - 1),
-                    lambda i: (F.get(offs, i) >= 0) & (F.get(offs, i) % 2 == 0))
+    """Positions of the head rows."""
+    return F.filter(F.sequence(F.lit(0), F.size(rows) - 1), lambda i: F.get(rows, i)["is_head"])
 
 
 def records_of_pages(parsed: DataFrame, carry: list[str] | str = "fetch_id") -> DataFrame:
@@ -111,7 +108,7 @@ def records_of_pages(parsed: DataFrame, carry: list[str] | str = "fetch_id") ->
     carry = [carry] if isinstance(carry, str) else list(carry)
     rows = F.col("rows")
     recs = F.transform(
-        F.filter(head_positions(rows), lambda i: F.size(rows) > i),
+        head_positions(rows),
         lambda i: F.struct(
             i.alias("head_pos"),
             F.when(i + 1 < F.size(rows), i + 1).alias("detail_pos"),
@@ -137,13 +134,11 @@ def _cells(row: Column) -> Column:
 
 
 def _in_cell(row: Column, k: int) -> Column:
-    cell = F.get(_cells(row), k)
-    return F.filter(row["els"], lambda e: F.array_contains(e["anc"], cell["idx"]))
+    return F.filter(row["els"], lambda e: F.array_contains(e["anc"], F.get(row["cells"], k)))
 
 
 def _in_any_cell(row: Column) -> Column:
-    idxs = F.transform(_cells(row), lambda c: c["idx"])
-    return F.filter(row["els"], lambda e: F.arrays_overlap(e["anc"], idxs))
+    return F.filter(row["els"], lambda e: F.arrays_overlap(e["anc"], row["cells"]))
 
 
 def _text(el: Column) -> Column:
@@ -160,8 +155,9 @@ def header_fields(head: Column, prefix: str = SITE_PREFIX) -> dict[str, Column]:
     prog_cell = _in_cell(head, 1)
     program = _first(prog_cell, lambda e: e["tag"] == "span")
     box = _first(prog_cell, lambda e: (e["tag"] == "div") & _has_class(e, PROGRAM_BOX_CLASS))
-    degree = _first(prog_cell, lambda e: (e["tag"] == "span") & _has_class(e, DEGREE_CLASS)
-                    & F.array_contains(e["anc"], box["idx"]))
+    # The box is looked up once, not once per element compared with it.
+    degree = F.get(F.transform(F.array(box["idx"]), lambda at: _first(
+        prog_cell, lambda e: (e["tag"] == "span") & _has_class(e, DEGREE_CLASS) & F.array_contains(e["anc"], at))), 0)
     link = _first(_in_cell(head, 4), lambda e: (e["tag"] == "a") & e["href"].contains("/result/"))
     return {
         "university": _text(uni),

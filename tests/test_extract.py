@@ -122,3 +122,9 @@ def test_stored_ids(spark):
 def test_extraction_is_one_narrow_stage(spark):
     plan = X.extract_applicants(_pages(spark, ["<table></table>"]))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_long_page_pairs_every_second_row(spark):
+    html = "<table>" + "<tr><td>a</td><td>b</td><td>c</td><td>d</td><td>e</td></tr>" * 4000 + "</table>"
+    got = X.assemble_records(_pages(spark, [html])).orderBy("head_pos").collect()
+    assert [(r.head_pos, r.detail_pos) for r in got] == [(i, i + 1) for i in range(0, 4000, 2)]
