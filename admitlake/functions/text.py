@@ -35,15 +35,17 @@ def title_case(col: Column) -> Column:
     apostrophes ("urbana-champaign" -> "Urbana-Champaign"). The text is cut into
     runs of letters and runs of other characters; each letter run gets its first
     letter raised and the rest lowered, so every token is handled on its own. A
-    letter whose upper case is longer than one character ("ß") stays as it is,
-    so the length of the text never changes.
+    letter whose other case is longer than one character ("ß", "İ") stays as it
+    is, so the length of the text never changes.
     """
     tokens = F.regexp_extract_all(col, F.lit("(\\p{L}+|\\P{L}+)"), 1)
 
     def case(t: Column) -> Column:
         first = F.substring(t, 1, 1)
         up = F.when(F.length(F.upper(first)) == 1, F.upper(first)).otherwise(first)
-        return F.when(t.rlike("^\\p{L}"), F.concat(up, F.lower(F.substring(t, 2, 1 << 30)))).otherwise(t)
+        # A run of letters holds no combining dot, so each one found here comes from lowering "İ".
+        rest = F.replace(F.lower(F.substring(t, 2, 1 << 30)), F.lit("i\u0307"), F.lit("\u0130"))
+        return F.when(t.rlike("^\\p{L}"), F.concat(up, rest)).otherwise(t)
 
     return F.array_join(F.transform(tokens, case), "")
 

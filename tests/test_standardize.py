@@ -140,3 +140,8 @@ def test_aliases_and_fixes(spark):
     assert got[("university", "Mcgill University")] == "McGill University"
     assert got[("university", "UofT")] == "University of Toronto"
     assert ("university", "Music") not in got
+
+
+def test_title_case_keeps_the_length(spark):
+    rows = spark.createDataFrame([("x\u0130x straSSE",), ("\u0130X",)], "name string").select(title_case(F.col("name"))).collect()
+    assert [r[0] for r in rows] == ["X\u0130x Strasse", "\u0130x"]
