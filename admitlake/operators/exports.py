@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from ..functions.sizing import bounded_broadcast
 from ..functions.text import strip_ws
 from ..schemas import APPLICANT_COLUMNS, MASTER_KEYS, MASTER_MARKERS, SCORE_COLUMNS, STANDARD_KEYS
-from ..session import spread
-from .replies import STRICT_JSON, is_object, single_json_value
+from ..session import allow_repeated_keys, spread
+from .replies import STRICT_JSON, is_object, single_json_value, sole_json_value
 
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
@@ -49,9 +49,8 @@ def _lines(text: Column) -> Column:
 
 
 def _document(text: Column) -> Column:
-    """Raw JSON text of the single JSON value the whole text holds, else NULL."""
-    arr = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()), STRICT_JSON)
-    return F.when(F.size(arr) == 1, F.get(arr, 0))
+    """Raw JSON text of the single JSON value the whole text holds, else NULL (as for JSON null)."""
+    return F.get(sole_json_value(text, T.StringType()), 0)
 
 
 def _keys(rec: Column) -> Column:
@@ -71,15 +70,18 @@ def parse_files(files: DataFrame) -> DataFrame:
     JSON Lines is chosen when the first non-blank line is a complete object
     without a 'rows' key, or when the text is not one JSON document.
     """
+    allow_repeated_keys(files.sparkSession)
     _enc, text = decode_content(F.col("content"))
     base = spread(files.select("file_id", "content")).select("file_id", text.alias("text"))
     lines = _lines(F.col("text"))
     first = F.get(F.filter(lines, lambda line: strip_ws(line) != ""), 0)
     first_val = single_json_value(strip_ws(first))
     first_is_record = is_object(first_val) & ~F.coalesce(F.array_contains(_keys(first_val), "rows"), F.lit(False))
-    doc = _document(F.col("text"))
-    with_doc = base.select("file_id", "text", first_is_record.alias("first_is_record"), doc.alias("doc"))
-    jsonl = F.col("first_is_record") | F.col("doc").isNull()
+    sole = sole_json_value(F.col("text"), T.StringType())
+    with_doc = (base.select("file_id", "text", first_is_record.alias("first_is_record"), sole.alias("sole"))
+                .select("file_id", "text", (F.col("first_is_record") | F.col("sole").isNull()).alias("is_jsonl"),
+                        F.get("sole", 0).alias("doc")))
+    jsonl = F.col("is_jsonl")
     doc_trim = strip_ws(F.col("doc"))
     # The document's kind is read several times below; one column, computed once.
     with_doc = with_doc.select(
@@ -133,6 +135,7 @@ def read_json_records(files: DataFrame) -> DataFrame:
     The whole text must be exactly one JSON document: a bare array, or an object
     whose 'rows' key holds an array; pos is the element's position in that array.
     """
+    allow_repeated_keys(files.sparkSession)
     _enc, text = decode_content(F.col("content"))
     doc = _document(text)
     kind = F.when(strip_ws(doc).startswith("["), "array").when(strip_ws(doc).startswith("{"), "object")
@@ -151,6 +154,7 @@ def read_jsonl_records(files: DataFrame) -> DataFrame:
 
     Every file is read as JSON Lines here; blank and malformed lines are skipped.
     """
+    allow_repeated_keys(files.sparkSession)
     _enc, text = decode_content(F.col("content"))
     numbered = F.transform(_lines(text), lambda line, i: F.struct((i + 1).alias("line_no"),
                                                                   strip_ws(line).alias("line")))
@@ -165,6 +169,7 @@ def read_jsonl_records(files: DataFrame) -> DataFrame:
 
 def flatten_page_records(files: DataFrame) -> DataFrame:
     """(file_id, group_pos, pos, program, url) from files holding an array of per-page arrays."""
+    allow_repeated_keys(files.sparkSession)
     _enc, text = decode_content(F.col("content"))
     doc = _document(text)
     arr = F.when(strip_ws(doc).startswith("["), F.from_json(doc, T.ArrayType(T.VariantType()), STRICT_JSON))

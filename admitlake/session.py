@@ -96,6 +96,15 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, in which case the last value counts.
+
+    Otherwise one such object makes the whole text around it unreadable. Spark reads
+    this setting when a query runs, so it stays on for the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet below the shared work folder and read it back.
 

@@ -56,6 +56,21 @@ def test_reader_cases(spark):
     assert flat == {(9, 0, 0): "p1", (9, 0, 1): "p2", (9, 2, 1): None}
 
 
+def test_texts_that_are_not_exactly_one_value(spark):
+    files = _files(spark, [
+        "null",
+        '[{"program": "a"}]]',
+        '{"program": "a"}]\n{"program": "b"}',
+        '[{"program": "good"}, {"program": "first", "program": "last"}]',
+        '{"program": "first", "program": "last"}\n{"program": "b"}'])
+    assert [(r.file_id, r.pos, r.n_keys, r.program) for r in E.read_json_records(files).orderBy("file_id", "pos").collect()] == [
+        (4, 0, 1, "good"), (4, 1, 1, "last")]
+    lines = E.read_jsonl_records(files).where("file_id != 4").orderBy("file_id", "line_no").collect()
+    assert [(r.file_id, r.line_no, r.program) for r in lines] == [(3, 2, "b"), (5, 1, "last"), (5, 2, "b")]
+    problems = {(r.file_id, r.reason, r.line_no) for r in E.quarantine(files).where("reason != 'missing_key'").collect()}
+    assert problems == {(1, "no_records", None), (2, "malformed_line", 1), (2, "no_records", None), (3, "malformed_line", 1)}
+
+
 def test_key_sets_checks_and_quarantine(spark):
     bad = dict(STANDARD, gpa="3.5.1")
     missing = {k: v for k, v in STANDARD.items() if k != "gre_aw"}
@@ -110,17 +125,10 @@ def test_batch_keys_follow_file_and_position_order(spark, data_dir):
 
 
 def _strict_loads(text):
-    def no_dupes(pairs):
-        keys = [k for k, _v in pairs]
-        if len(keys) != len(set(keys)):
-            raise ValueError("duplicate key")
-        return dict(pairs)
-
     def no_constants(name):
         raise ValueError(name)
 
-    return json.loads(text, parse_float=str, parse_int=str, parse_constant=no_constants,
-                      object_pairs_hook=no_dupes)
+    return json.loads(text, parse_float=str, parse_int=str, parse_constant=no_constants)
 
 
 def _try_loads(text):
@@ -165,9 +173,10 @@ def test_conform_matches_python_model(spark, data_dir, scale):
     from admitlake.schemas import MASTER_KEYS, MASTER_MARKERS, STANDARD_KEYS
     from admitlake.sources.tables import read_table
     files = read_table(spark, os.path.join(data_dir, scale), "export_files")
-    want = {}
+    want, positions = {}, set()
     for f in files.select("file_id", "content").collect():
         for pos, rec in enumerate(model_records(bytes(f.content))):
+            positions.add((f.file_id, pos))
             master = any(k in rec for k in MASTER_MARKERS)
             keys = MASTER_KEYS if master else STANDARD_KEYS
             row = {col: rec.get(src) for src, col in keys.items()}
@@ -178,7 +187,6 @@ def test_conform_matches_python_model(spark, data_dir, scale):
     for master, df in ((False, E.conform_standard(files)), (True, E.conform_master_copy(files))):
         for r in df.collect():
             got[(r.file_id, r.pos)] = (master, {c: r[c] for c in r.asDict() if c not in ("file_id", "pos")})
-    assert set(want) <= set(got)
-    assert len(got) == len(want) + sum(1 for k in got if k not in want)
+    assert set(got) == positions
     for k, v in want.items():
         assert got[k] == v, k
