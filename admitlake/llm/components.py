@@ -14,7 +14,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round takes the smallest label among a node's neighbours and then the label
     of that label, so long chains shrink to half at every round. Labels are written
     to the shared folder between rounds; only the number of changes reaches the driver.
+    The links are written before both directions are taken, as computing them again may
+    give other links that connect the same nodes.
     """
+    links = materialize(links.select("a", "b"), "found-links")
     links = materialize(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
     labels = materialize(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
                          .select("node", F.least("node", "b").alias("component")), "components")
