@@ -19,6 +19,8 @@ reaches a threshold. The join runs in three steps:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +33,8 @@ from .textbatch import mix, split_words, text_chunks
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-# With 32 entries, similar sets share fewer than 10 in one of 50 million cases, so
-# the 23 rarest of each always have one in common otherwise.
 SKETCH = 32
-SKETCH_OVERLAP = 10
+MISSED = 1e-9
 BLOCK_SHINGLES = 1_000_000
 LEAF, FANOUT = 16, 8
 
@@ -141,13 +141,29 @@ def tree_links(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int
     return links
 
 
-def _buckets(sets: DataFrame) -> DataFrame:
+def sketch_overlap(percent: int) -> int:
+    """How many sketch entries two sets of this similarity share at least, but for a chance of ``MISSED``.
+
+    At 80 percent these are 10 of 32, so the 23 rarest of each have one in common.
+    """
+    share = percent / 100
+    chances = [comb(SKETCH, k) * share**k * (1 - share) ** (SKETCH - k) for k in range(SKETCH)]
+    overlap = sum(missed <= MISSED for missed in accumulate(chances))
+    if not overlap:
+        raise ValueError(f"sketches of {SKETCH} entries cannot find sets that are only {percent} percent similar")
+    return overlap
+
+
+def _buckets(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of set and bucket such that similar sets meet in one: (set_id, n, bucket)."""
     entries = sets.select("set_id", "n", F.explode("sketch").alias("key"))
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
     # Entries found in no other set come first in the order of rarity and use up the prefix.
     whole = F.least("n", F.lit(SKETCH))
-    overlap = F.when(F.col("n") > SKETCH, F.lit(SKETCH_OVERLAP)).otherwise(F.ceil(whole * 0.6))
+    least = sketch_overlap(percent)
+    # A small set is its own sketch, but that of a larger set similar to it may leave out some of their common entries.
+    small = min(0.6, max(least / SKETCH, 2 - 100 / percent))
+    overlap = F.when(F.col("n") > SKETCH, F.lit(least)).otherwise(F.ceil(whole * small))
     prefixes = materialize(
         entries.join(shared, "key").groupBy("set_id", "n")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "key"))).alias("common"), F.sum("sets").alias("typical"))
@@ -171,7 +187,7 @@ def find_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     rows = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_key"), describe("text").alias("found"))
                        .select("doc_id", "text_key", "found.*"), "shingle-sets")
     sets = rows.filter("n > 0").groupBy("set_id", "n", "sketch").agg(F.min("text_key").alias("text_key"))
-    buckets = materialize(_buckets(sets), "buckets")
+    buckets = materialize(_buckets(sets, percent), "buckets")
 
     # A bucket of k blocks becomes k * (k + 1) / 2 tasks; a set goes to the k that hold its block.
     blocks = (buckets.groupBy("bucket").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks")))
