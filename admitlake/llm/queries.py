@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,17 @@ from .language_model import score_texts
 from .near_duplicates import find_groups
 from .packing import pack_documents
 from .personal_data import KINDS, find_personal_data, fit_spans
+from .phrases import mine_phrases
 from .quality import judge_quality
+from .token_counts import frequent_lengths, token_count
 from .toxicity import MAX_TRAINING_TEXTS, ToxicityModel, fit_toxicity, toxicity
 from .url_filter import judge_urls
 
 TOXIC_FROM = 0.3
 
+TOKENIZER = "byte_bpe_50k.json"
+MAX_TOKENS = 512
+
 # Sites taken into the corpus, and sections of them left out.
 ALLOWED_SITES = ["com/", "www.example.com/en/"]
 BLOCKED_SITES = ["example.com/en/", "net/es/", "net/fr/"]
@@ -118,3 +125,21 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every stored page."""
     return (extract_text(read_table(spark, folder, "pages"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
+def count_document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every document, and which documents do not fit a context of ``MAX_TOKENS``.
+
+    ``tokenizers`` is the folder with the tokenizer files, by default the one that the
+    environment variable TOKENIZER_DIR names.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    table = frequent_lengths(docs, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return (docs.select("doc_id", size.alias("n_bytes"), token_count(docs, table).alias("n_tokens"))
+            .withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS))
+
+
+def rank_document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_phrases(read_table(spark, folder, "documents"))
