@@ -57,7 +57,7 @@ def _keys(rec: Column) -> Column:
     return F.map_keys(F.try_variant_get(rec, "$", "map<string,variant>"))
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, keep_text: bool = False) -> DataFrame:
     """One row per file with its layout and its records, still as arrays.
 
     Columns: file_id, layout ('jsonl' or 'document'), doc_kind ('array',
@@ -65,7 +65,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     elements (document: array of (pos, value, raw) of the array or of its
     'rows' array) and records (array of (pos, line_no, rec, raw) of object
     records, pos numbering the file's records from 0). ``raw`` is the JSON text
-    of the value, which keeps numbers in their written form.
+    of the value, which keeps numbers in their written form. With ``keep_text`` the
+    file's whole text comes along as ``text``.
 
     JSON Lines is chosen when the first non-blank line is a complete object
     without a 'rows' key, or when the text is not one JSON document.
@@ -99,15 +100,16 @@ def parse_files(files: DataFrame) -> DataFrame:
         F.filter(numbered_lines, lambda x: x["line"] != ""),
         lambda x: F.struct(x["line_no"].alias("line_no"), single_json_value(x["line"]).alias("value"),
                            x["line"].alias("raw")))
+    text_column = ["text"] if keep_text else []
     staged = with_doc.select(
-        "file_id",
+        "file_id", *text_column,
         F.when(jsonl, "jsonl").otherwise("document").alias("layout"),
         F.when(~jsonl, kind).alias("doc_kind"),
         F.when(jsonl, line_values).alias("lines"),
         F.when(~jsonl, doc_elements(T.VariantType())).alias("el_values"),
         F.when(~jsonl, doc_elements(T.StringType())).alias("el_texts"))
     staged = staged.select(
-        "file_id", "layout", "doc_kind", "lines",
+        "file_id", *text_column, "layout", "doc_kind", "lines",
         F.transform(F.arrays_zip("el_values", "el_texts"),
                     lambda z, i: F.struct(i.alias("pos"), z["el_values"].alias("value"), z["el_texts"].alias("raw")))
         .alias("elements"))

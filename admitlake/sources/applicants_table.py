@@ -1,4 +1,4 @@
-"""The stored applicants table: a Parquet dataset at a path.
+"""The stored applicants table: a Parquet dataset at a path, which may have a name in the catalog.
 
 There is one writer at a time. Every load validates its whole batch and
 materializes the new rows before the single write, so the rows compared
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import APPLICANT_COLUMNS, APPLICANTS
+from ..schemas import APPLICANTS
+from ..session import fresh_path
 
 
 def conformed(rows: DataFrame) -> DataFrame:
@@ -18,10 +19,37 @@ def conformed(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in APPLICANTS.fields])
 
 
-def reset_table(spark: SparkSession, path: str) -> DataFrame:
-    """Recreate the table at ``path`` empty (replacing whatever was there)."""
-    spark.createDataFrame([], APPLICANTS).write.mode("overwrite").parquet(path)
-    return spark.read.schema(APPLICANTS).parquet(path)
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Give the rows stored at ``path`` a name in the session's catalog."""
+    spark.catalog.createTable(name, path=path, source="parquet", schema=APPLICANTS)
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop the named table; one that does not exist is no error.
+
+    Only the name goes. The files of the table stay where they are, so a mistaken drop can
+    be undone with ``register_table``. A table whose files Spark would delete is refused.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table: dropping it would delete its files")
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+
+
+def reset_table(spark: SparkSession, name: str) -> None:
+    """Recreate the named table empty, in a new folder, whether or not it exists."""
+    drop_table(spark, name)
+    path = fresh_path(spark, "applicants")
+    spark.createDataFrame([], APPLICANTS).write.parquet(path)
+    register_table(spark, name, path)
+
+
+def describe_table(spark: SparkSession, name: str) -> tuple[bool, int | None, list[str] | None]:
+    """Whether the named table exists, its number of rows and its columns in order."""
+    if not spark.catalog.tableExists(name):
+        return False, None, None
+    table = spark.table(name)
+    return True, table.count(), table.columns
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -50,10 +78,6 @@ def query_applicants(spark: SparkSession, path: str, statement: str, view: str =
     return spark.sql(statement)
 
 
-__all__ = ["APPLICANT_COLUMNS", "append_rows", "conformed", "max_key", "query_applicants", "read_table",
-           "replace_table", "reset_table"]
-
-
 def assign_keys(rows: DataFrame, start: int) -> DataFrame:
     """Give ``rows`` the consecutive keys start, start + 1, ... (order within the batch is open).
 

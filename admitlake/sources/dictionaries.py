@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import strip_ws
+from .files import path_exists
 
 
 def clean_names(lines: DataFrame, column: str = "name") -> DataFrame:
@@ -23,9 +24,7 @@ def read_dictionary(universities: DataFrame, programs: DataFrame) -> DataFrame:
 
 def read_dictionary_file(spark: SparkSession, path: str) -> DataFrame:
     """A dictionary kept as a UTF-8 text file, one name per line; a missing file is empty."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], T.StructType([T.StructField("name", T.StringType())]))
     return clean_names(spark.read.text(path).withColumnRenamed("value", "name"))
 

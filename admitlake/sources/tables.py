@@ -6,8 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schemas import APPLICANT_COLUMNS
-
 
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` inside ``folder`` (one Parquet dataset per table)."""
@@ -18,7 +16,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
 
-
-def read_applicants(spark: SparkSession, path: str) -> DataFrame:
-    """Read an applicants table stored at ``path`` with its columns in table order."""
-    return spark.read.parquet(path).select(*APPLICANT_COLUMNS)
