@@ -66,14 +66,19 @@ def new_rows(records: DataFrame, stored: DataFrame, universities: DataFrame, pro
     return enriched.select(*EXTRACTED_COLUMNS, "llm_generated_program", "llm_generated_university"), quarantined
 
 
-def load_new_rows(spark: SparkSession, rows: DataFrame, table_path: str) -> DataFrame:
-    """Stage ``rows``, key them above the table's maximum and append them in one write."""
+def stage_new_rows(spark: SparkSession, rows: DataFrame, table_path: str) -> tuple[str, int]:
+    """Write ``rows`` keyed above the table's maximum to the work folder; returns where, and the first key."""
     staged = fresh_path(spark, "refresh_staging")
     rows.write.parquet(staged)
     start = A.max_key(A.read_table(spark, table_path)) + 1
-    keyed = A.conformed(A.assign_keys(spark.read.parquet(staged), start))
     keyed_path = fresh_path(spark, "refresh_keyed")
-    keyed.write.parquet(keyed_path)
+    A.conformed(A.assign_keys(spark.read.parquet(staged), start)).write.parquet(keyed_path)
+    return keyed_path, start
+
+
+def load_new_rows(spark: SparkSession, rows: DataFrame, table_path: str) -> DataFrame:
+    """Stage ``rows``, key them above the table's maximum and append them in one write."""
+    keyed_path, _ = stage_new_rows(spark, rows, table_path)
     appended = spark.read.parquet(keyed_path)
     A.append_rows(appended, table_path)
     return appended.select(*APPLICANT_COLUMNS)
