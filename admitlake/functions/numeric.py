@@ -30,11 +30,26 @@ def round2_ratio(num: Column, den: Column) -> Column:
     return (F.signum(n) * hundredths / F.lit(100.0)).cast("double")
 
 
+# Scores below the first limit fit a narrow decimal, those below the second one a wide one.
+NARROW_LIMIT, EXACT_LIMIT = 1e11, 1e20
+
+
 def micro_units(col: Column) -> Column:
     """A score as an integer count of millionths (the score rounded to 6 places)."""
     return (col.cast("decimal(18,6)") * F.lit(1000000)).cast(_WIDE)
 
 
+def any_mean2(col: Column) -> Column:
+    """Aggregate: mean of the non-NULL values of any size, rounded half-up to 2 decimals.
+
+    It is exact unless some value is infinite or reaches ``EXACT_LIMIT``; then it is the
+    mean of the doubles, which may be infinite, or NaN if both infinities occur.
+    """
+    wide = (F.when(F.abs(col) < EXACT_LIMIT, col).cast("decimal(26,6)") * F.lit(1000000)).cast(_WIDE)
+    units = F.when(F.abs(col) < NARROW_LIMIT, micro_units(F.when(F.abs(col) < NARROW_LIMIT, col))).otherwise(wide)
+    return F.when(F.count_if(F.abs(col) >= EXACT_LIMIT) > 0, F.avg(col)).otherwise(exact_mean(F.sum(units), F.count(col)))
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """100 x part / whole, rounded half-up to 2 decimals."""
     return round2_ratio(part.cast(_WIDE) * F.lit(100), whole)

@@ -50,6 +50,25 @@ def title_case(col: Column) -> Column:
     return F.array_join(F.transform(tokens, case), "")
 
 
+def unicode_title_case(col: Column) -> Column:
+    """``str.title()``: a cased character takes its title-case form when it comes first or
+    after a character without case, otherwise its lower-case form.
+
+    Characters without case, such as those of Chinese, separate words like spaces do. Forms
+    may be longer than one character ("ß" becomes "Ss"), and a capital sigma that ends a
+    word becomes "ς".
+    """
+    cased = "\\p{IsLowercase}\\p{IsUppercase}\\p{Lt}"
+    tokens = F.regexp_extract_all(col, F.lit(f"([{cased}]+|[^{cased}]+)"), 1)
+
+    def case(t: Column) -> Column:
+        first = F.substring(t, 1, 1)
+        rest = F.substring(F.lower(t), F.length(F.lower(first)) + 1, F.length(t) * 3)
+        return F.when(t.rlike(f"^[{cased}]"), F.concat(F.initcap(first), rest)).otherwise(t)
+
+    return F.array_join(F.transform(tokens, case), "")
+
+
 def lower_of(col: Column) -> Column:
     """Turn every whole word "Of" into "of" (university names)."""
     return F.regexp_replace(col, "(?U)\\bOf\\b", "of")

@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ids import stored_result_id
-from ..functions.numeric import exact_mean, mean2, micro_units, percentage
+from ..functions.numeric import any_mean2, exact_mean, mean2, micro_units, percentage
 from ..functions.status import (SCORE_BOUNDS, SCORE_LABELS, admission_class, is_accepted,
                                 out_of_bounds, valid_score)
+from ..functions.text import strip_ws
 from ..schemas import APPLICANT_COLUMNS
 
 DEFAULT_TERM = "Fall 2025"
 DOMESTIC = "American"
 INTERNATIONAL = "International"
 MIN_GROUP = 5
+MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 # The universities the two dashboard counts ask about by default.
 DEGREE_COUNT_UNIVERSITY = "Johns Hopkins University"
 ACCEPTANCE_COUNT_UNIVERSITY = "Georgetown"
@@ -50,32 +52,22 @@ def international_percentage(applicants: DataFrame, label: str = INTERNATIONAL)
         .alias("international_percentage"))
 
 
-def _score_rows(applicants: DataFrame, bounded: bool, with_count: bool) -> DataFrame:
-    aggs = []
-    for col in ("gpa", "gre", "gre_v", "gre_aw"):
-        c = F.col(col)
-        v = valid_score(c, SCORE_BOUNDS[col]) if bounded else F.when(~F.isnan(c), c)
-        aggs.append(F.count(v).alias(f"n_{col}"))
-        aggs.append(F.sum(micro_units(v)).alias(f"s_{col}"))
-    one = applicants.agg(*aggs)
-    fields = []
-    for col in ("gpa", "gre", "gre_v", "gre_aw"):
-        parts = [F.lit(SCORE_LABELS[col]).alias("metric")]
-        if with_count:
-            parts.append(F.col(f"n_{col}").cast("bigint").alias("count_with_data"))
-        parts.append(exact_mean(F.col(f"s_{col}"), F.col(f"n_{col}")).alias("average_value"))
-        fields.append(F.struct(*parts))
-    return one.select(F.inline(F.array(*fields)))
-
-
 def bounded_score_averages(applicants: DataFrame) -> DataFrame:
     """Count and mean of each score within its bound; always four rows."""
-    return _score_rows(applicants, bounded=True, with_count=True)
+    aggs = []
+    for col, bound in SCORE_BOUNDS.items():
+        v = valid_score(F.col(col), bound)
+        aggs += [F.count(v).cast("bigint").alias(f"n_{col}"), mean2(v).alias(f"mean_{col}")]
+    return applicants.agg(*aggs).select(F.inline(F.array(*[
+        F.struct(F.lit(label).alias("metric"), F.col(f"n_{col}").alias("count_with_data"), F.col(f"mean_{col}").alias("average_value"))
+        for col, label in SCORE_LABELS.items()])))
 
 
 def raw_score_averages(applicants: DataFrame) -> DataFrame:
-    """Mean of each score with no bound (out-of-range values included); four rows."""
-    return _score_rows(applicants, bounded=False, with_count=False)
+    """Mean of each score with no bound (out-of-range values included, NaN left out); four rows."""
+    means = applicants.agg(*[any_mean2(F.when(~F.isnan(col), F.col(col))).alias(col) for col in SCORE_LABELS])
+    return means.select(F.inline(F.array(*[F.struct(F.lit(label).alias("metric"), F.col(col).alias("average_value"))
+                                           for col, label in SCORE_LABELS.items()])))
 
 
 def domestic_average_gpa(applicants: DataFrame, term: str = DEFAULT_TERM,
@@ -289,6 +281,23 @@ def filter_valid_scores(applicants: DataFrame) -> DataFrame:
                                        for c, b in SCORE_BOUNDS.items()])
 
 
+def decision_calendar(applicants: DataFrame) -> DataFrame:
+    """(llm_generated_university, degree, month, accepted, rejected) over all years.
+
+    Counts decisions such as "Accepted on 3 Mar", in any case and with white space around
+    them; rows without a university or with another decision text are left out.
+    """
+    text = F.lower(strip_ws(F.col("status")))
+    part = lambda i: F.regexp_extract(text, f"^(accepted|rejected) on [0-9]{{1,2}} ({'|'.join(MONTHS)})$", i)
+    dated = (applicants.where(F.col("llm_generated_university").isNotNull())
+             .select("llm_generated_university", "degree", part(1).alias("decision"),
+                     F.array_position(F.array(*map(F.lit, MONTHS)), part(2)).cast("int").alias("month"))
+             .where(F.col("month") > 0))
+    return (dated.groupBy("llm_generated_university", "degree", "month")
+            .agg(F.count_if(F.col("decision") == "accepted").alias("accepted"),
+                 F.count_if(F.col("decision") == "rejected").alias("rejected")))
+
+
 # Check SQL (DuckDB dialect) stating what some reports return, over a view
 # named applicants (and university_names). Rounding is done in integers:
 # half-up of n / d at 2 decimals is (200 * n + d) // (2 * d) / 100.
@@ -509,3 +518,16 @@ SELECT CAST(fall AS BIGINT) AS fall_applications,
        CAST(acc_count AS BIGINT) AS university_acceptance_count
 FROM h
 """
+
+DECISION_CALENDAR_SQL = """
+WITH d AS (
+  SELECT llm_generated_university, degree,
+         regexp_extract(lower(status), '^\\s*(accepted|rejected) on [0-9][0-9]? ([a-z]{3})\\s*$', ['decision', 'month']) AS p
+  FROM applicants WHERE llm_generated_university IS NOT NULL),
+m AS (
+  SELECT *, list_position(['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct', 'nov', 'dec'], p.month) AS month
+  FROM d)
+SELECT llm_generated_university, degree, month, count_if(p.decision = 'accepted')::BIGINT AS accepted,
+       count_if(p.decision = 'rejected')::BIGINT AS rejected
+FROM m WHERE month > 0 GROUP BY ALL
+"""

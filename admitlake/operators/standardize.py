@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.similarity import similarity
 from ..functions.sizing import bounded_broadcast
-from ..functions.text import collapse_ws, full_match_ci, lower_of, strip_chars, strip_ws, title_case
+from ..functions.text import collapse_ws, full_match_ci, lower_of, strip_chars, strip_ws, title_case, unicode_title_case
 from ..session import materialize, ship_package
 from ..sources.dictionaries import clean_names
 
@@ -75,7 +75,7 @@ def fix_program(col: Column) -> Column:
 
 def university_title(col: Column) -> Column:
     """Title case with the whole word "Of" lowered."""
-    return lower_of(title_case(col))
+    return lower_of(unicode_title_case(col))
 
 
 def with_split(df: DataFrame, text: str, program: str = "program", university: str = "university") -> DataFrame:
@@ -99,7 +99,7 @@ def with_split(df: DataFrame, text: str, program: str = "program", university: s
                            F.coalesce(F.get("_parts", 1), F.lit("")).alias("_u"))
     staged = staged.select(*cols, "_p", _first_alias(F.col("_u"), SPLIT_UNIVERSITY_EXPANSIONS).alias("_u"))
     return staged.select(*cols, title_case(F.col("_p")).alias(program),
-                         F.when(F.col("_u") == "", F.lit(UNKNOWN)).otherwise(university_title(F.col("_u")))
+                         F.when(F.col("_u") == "", F.lit(UNKNOWN)).otherwise(lower_of(title_case(F.col("_u"))))
                          .alias(university))
 
 
@@ -161,7 +161,7 @@ def normalize_program(names: DataFrame, programs: DataFrame, column: str = "name
     """(name, normalized) per distinct program name (NULL as ''): strip, fixes,
     title case, then exact dictionary name, best fuzzy match, or the cleaned name."""
     distinct = names.select(F.coalesce(F.col(column), F.lit("")).alias("name")).distinct()
-    prepared = distinct.select("name", title_case(fix_program(strip_ws(F.col("name")))).alias("p"))
+    prepared = distinct.select("name", unicode_title_case(fix_program(strip_ws(F.col("name")))).alias("p"))
     return _conform(prepared, programs, cutoff).select("name", "normalized")
 
 
@@ -223,7 +223,7 @@ def apply_aliases(program_texts: DataFrame, column: str = "program") -> DataFram
 def title_case_names(names: DataFrame, column: str = "program") -> DataFrame:
     """(name, title, university_title) per distinct non-NULL name."""
     distinct = names.where(F.col(column).isNotNull()).select(F.col(column).alias("name")).distinct()
-    return distinct.select("name", title_case(F.col("name")).alias("title"),
+    return distinct.select("name", unicode_title_case(F.col("name")).alias("title"),
                            university_title(F.col("name")).alias("university_title"))
 
 

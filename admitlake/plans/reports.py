@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import odds as O
 from ..operators import reports as R
 from ..sources.dictionaries import first_line_name
 from ..sources.tables import read_table
@@ -101,3 +102,11 @@ def filter_valid_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def program_acceptance_by_degree(spark: SparkSession, folder: str) -> DataFrame:
     return R.program_acceptance_by_degree(_applicants(spark, folder))
+
+
+def decision_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return R.decision_calendar(_applicants(spark, folder))
+
+
+def acceptance_odds(spark: SparkSession, folder: str) -> DataFrame:
+    return O.acceptance_odds(_applicants(spark, folder))

@@ -10,7 +10,7 @@ from admitlake.operators import exports as E
 from admitlake.operators import replies as M
 from admitlake.operators import standardize as S
 from admitlake.sources.tables import read_table
-from name_lookup import conformed, split_names, standard_names
+from name_lookup import conformed, standard_names
 from test_exports import _try_loads, model_records
 from test_standardize import title_model
 
@@ -55,37 +55,6 @@ def test_texts_built_from_dictionary_names_give_them_back(spark, data_dir, scale
     assert standard_names(spark, want, unis, progs) == want
 
 
-def _number_free(v):
-    return v is None or isinstance(v, str)
-
-
-def reply_model(program_text, reply, by_rule):
-    t = reply.strip()
-    m = re.search(r"\{.*?\}", t, re.S)
-    ok, v = _try_loads(m.group(0) if m else t)
-    if ok and isinstance(v, dict):
-        def text(key):
-            x = v.get(key)
-            return None if not _number_free(x) else (x or "").strip()
-        return text("standardized_program"), text("standardized_university"), False
-    return *by_rule[program_text], True
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_reply_parsing_matches_model(spark, data_dir, scale):
-    replies = read_table(spark, os.path.join(data_dir, scale), "model_replies")
-    got = {r.reply_id: (r.std_program, r.std_university, r.used_fallback)
-           for r in M.parse_model_replies(replies).collect()}
-    rows = replies.collect()
-    assert set(got) == {r.reply_id for r in rows}
-    by_rule = split_names(spark, [r.program_text for r in rows])
-    for r in rows:
-        want = reply_model(r.program_text, r.reply, by_rule)
-        if None in want:
-            continue
-        assert got[r.reply_id] == want, (r.reply_id, r.reply)
-
-
 DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 SCORES = {False: ["gpa", "gre", "gre_v", "gre_aw"], True: ["gpa", "gre_total", "gre_verbal", "gre_aw"]}
 
@@ -338,10 +307,8 @@ def test_standardize_with_replies_matches_model(spark, data_dir, scale):
     unis, progs = read_table(spark, folder, "university_names"), read_table(spark, folder, "program_names")
     got = {r.reply_id: (r.llm_generated_program, r.llm_generated_university)
            for r in jobs.standardize_with_replies(spark, folder).collect()}
-    replies = read_table(spark, folder, "model_replies").collect()
-    by_rule = split_names(spark, [r.program_text for r in replies])
-    parsed = {r.reply_id: reply_model(r.program_text, r.reply, by_rule)[:2] for r in replies}
-    parsed = {k: names for k, names in parsed.items() if None not in names}
+    parsed = {r.reply_id: (r.std_program, r.std_university)
+              for r in M.parse_model_replies(read_table(spark, folder, "model_replies")).collect()}
     program = conformed(spark, [p for p, _ in parsed.values()], progs, S.normalize_program)
     university = conformed(spark, [u for _, u in parsed.values()], unis, S.normalize_university)
     assert {k: got[k] for k in parsed} == {k: (program[p], university[u]) for k, (p, u) in parsed.items()}

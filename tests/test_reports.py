@@ -20,6 +20,7 @@ CASES = [
     ("acceptance_rate_gap", R.acceptance_rate_gap, R.ACCEPTANCE_RATE_GAP_SQL, True),
     ("gpa_by_degree_and_outcome", R.gpa_by_degree_and_outcome, R.GPA_BY_DEGREE_AND_OUTCOME_SQL, True),
     ("acceptance_by_term", R.acceptance_by_term, R.ACCEPTANCE_BY_TERM_SQL, False),
+    ("decision_calendar", R.decision_calendar, R.DECISION_CALENDAR_SQL, False),
     ("duplicate_result_report", R.duplicate_result_report, R.DUPLICATE_RESULT_REPORT_SQL, False),
     ("score_outlier_report", R.score_outlier_report, R.SCORE_OUTLIER_REPORT_SQL, False),
     ("classify_status", R.classify_status, R.CLASSIFY_STATUS_SQL, False),
@@ -72,6 +73,13 @@ def test_means_round_half_up_exactly(spark):
     assert R.domestic_average_gpa(t).first()[0] == 1.01
 
 
+def test_means_of_very_large_and_infinite_scores(spark):
+    means = lambda *values: [r.average_value for r in R.raw_score_averages(_table(spark, [{"gpa": v, "gre": 160.0} for v in values])).collect()]
+    assert means(1e13, 3.01, None) == [5000000000001.51, 160.0, None, None]
+    assert means(float("inf"), 3.0)[:2] == [float("inf"), 160.0]
+    assert means(1e30, 0.0)[0] == 5e29
+
+
 def test_percentage_zero_stays_zero_and_text_has_two_decimals(spark):
     rows = [{"term": "Fall 2025", "status": "Rejected on 1 Mar", "us_or_international": "American"}] * 3
     rows.append({"term": "Fall 2025", "status": "Accepted on 1 Mar", "us_or_international": "International"})

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from admitlake.functions.text import strip_ws, title_case
+from admitlake.functions.text import strip_ws, title_case, unicode_title_case
 from admitlake.operators import standardize as S
 
 ALPHABET = "abcXYZ éÉüß中-'., 0123\t"
@@ -145,3 +145,11 @@ def test_aliases_and_fixes(spark):
 def test_title_case_keeps_the_length(spark):
     rows = spark.createDataFrame([("x\u0130x straSSE",), ("\u0130X",)], "name string").select(title_case(F.col("name"))).collect()
     assert [r[0] for r in rows] == ["X\u0130x Strasse", "\u0130x"]
+
+
+def test_full_title_case_is_that_of_python(spark):
+    """Words made up to show every rule: letters without case, longer forms, final sigma, digraphs."""
+    words = ["x中y", "ßx", "aİ", "ΑΣ", "ΑΣ ΒΣ. Σ", "urbana-champaign", "McGill", "st. mary's", "ǆa", "ŉx", "ﬁt", "İX", "ᾳ", "ⅷ", ""]
+    want = ["X中Y", "Ssx", "Ai̇", "Ας", "Ας Βς. Σ", "Urbana-Champaign", "Mcgill", "St. Mary'S"]
+    assert _column(spark, words, unicode_title_case) == [w.title() for w in words]
+    assert [w.title() for w in words[:8]] == want
