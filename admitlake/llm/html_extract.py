@@ -26,25 +26,28 @@ from .url_filter import url_host
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|title)\b.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
-# Elements and class names that hold something else than the article.
+HEADINGS = {"h1", "h2", "h3"}
+# Elements that only lay out a page and may lie around an article.
+LAYOUT = set("body center div form html section table tbody td tr".split())
+# Elements and class names that hold something else than the article, unless the article is inside.
 TEMPLATE_ELEMENTS = set("aside button dialog footer form head iframe menu nav select".split())
 TEMPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|modal|nav\w*|newsletter|notices?"
     r"|popup|promo\w*|related|replies|reply|share|sharing|sidebar|social|sponsor\w*|subscribe|widgets?)(?:$|[\s_-])", re.I)
-# A text repeated on this many pages without a change belongs to the template, unless it is inside an article.
-TEMPLATE_PAGES = 5
+# Share of a container's text that must be in one part of it for the rest to be left out.
+MOST = 0.8
 
 
 def text_slots(html: str) -> list[tuple[str, str]]:
     """The page's texts in order, each with the path of the elements around it.
 
-    A path starts with ``-`` inside template elements and with ``+`` inside an article.
+    Elements that look like a part of the template have a ``!`` after their name.
     """
     slots: list[list] = []
     stack: list[tuple[str, str]] = []  # element, path up to it
@@ -75,15 +78,18 @@ def text_slots(html: str) -> list[tuple[str, str]]:
                 stack.pop()
             above = stack[-1][1] if stack else ""
             names = " ".join(filter(None, (x for m in _NAMES.findall(token[4]) for x in m)))
-            mark = above[:1] if above[:1] in "+-" else ""
-            if name in TEMPLATE_ELEMENTS or TEMPLATE_NAMES.search(names) or name == "header" and mark != "+":
-                mark = "-"
-            elif name in ARTICLE and not mark:
-                mark = "+"
-            stack.append((name, f"{mark}{above.lstrip('+-')}/{name}"))
+            aside = name in TEMPLATE_ELEMENTS or TEMPLATE_NAMES.search(names) or name == "header" and not article_around(above)
+            stack.append((name, f"{above}/{name}{'!' if aside else ''}"))
     return [(path, text) for path, text in ((p, " ".join(unescape(t).split())) for p, t in slots) if text]
 
 
+def article_around(path: str) -> str | None:
+    """The outermost article element on a path, given as the path up to it."""
+    elements = path.split("/")
+    at = next((i for i, element in enumerate(elements) if element.rstrip("!") in ARTICLE), None)
+    return None if at is None else "/".join(elements[:at + 1])
+
+
 def page_wrapper(slots: list[tuple[str, str]]) -> list[list]:
     """A wrapper of one page: path, optional, repeated, text hash or null if variable, characters, pages."""
     wrapper: list[list] = []
@@ -115,20 +121,49 @@ def align(a: list[list], b: list[list]) -> list[list]:
     return folded
 
 
+def is_inside(path: str, container: str) -> bool:
+    """Whether a slot belongs to a container, with no template element between them."""
+    return f"{path}/".startswith(f"{container}/") and "!" not in path[len(container):]
+
+
 def article_paths(wrapper: list[list]) -> list[str]:
-    """The slots that hold the article: those inside an article element, else the container with most text."""
-    inside = {x[0] for x in wrapper if x[0].startswith("+")}
-    if inside:
-        return sorted(inside)
-    open_slots = [x for x in wrapper if not x[0].startswith("-") and (x[3] is None or x[5] < TEMPLATE_PAGES)]
+    """The slots that hold the article.
+
+    The wrapper tells them from the template: a text that stays the same while others change
+    is not part of an article. What looks like a template element counts only inside the
+    article's container, so no name of an element around an article removes it.
+    """
+    changes = any(x[3] is None for x in wrapper)
     size: dict[str, int] = {}
-    for path, *_, characters, _pages in open_slots:
-        container = path.rpartition("/")[0]
-        size[container] = size.get(container, 0) + characters
-    if not size:
-        return []
-    best = max(sorted(size), key=size.get)
-    return sorted({x[0] for x in open_slots if x[0].startswith(best)})
+    for path, _, _, constant, characters, pages in wrapper:
+        if constant is None or pages == 1 or not changes:
+            size[path] = size.get(path, 0) + characters
+
+    def text_in(container: str) -> int:
+        return sum(n for path, n in size.items() if is_inside(path, container))
+
+    articles = {article: text_in(article) for article in {article_around(x[0]) for x in wrapper} - {None}}
+    if any(articles.values()):
+        # Readers' comments may be articles too, but they lie within more template elements.
+        large = [article for article, n in articles.items() if n * 10 >= max(articles.values())]
+        around = min(article.count("!") for article in large)
+        return sorted({x[0] for x in wrapper for article in articles if article.count("!") == around and is_inside(x[0], article)})
+
+    # Without article elements go from the whole page to the part with most of the text that
+    # changes, but never past a headline.
+    container = ""
+    while True:
+        parts = {"/".join(path.split("/")[:container.count("/") + 2]) for path in size if path.startswith(f"{container}/")}
+        found = {part: text_in(part) for part in parts}
+        plain = {part: n for part, n in found.items() if n and not part.endswith("!")}
+        # Template elements are looked into only where there is nothing else.
+        found = plain or {part: n for part, n in found.items() if n}
+        best = max(sorted(found), key=found.get, default=None)
+        names = {part.rpartition("/")[2].rstrip("!") for part in found if part != best}
+        if (best is None or best.rpartition("/")[2].rstrip("!") not in LAYOUT or names & HEADINGS
+                or found[best] < MOST * sum(found.values())):
+            return sorted(path for path in size if is_inside(path, container))
+        container = best
 
 
 def _merge(column: pa.ChunkedArray) -> str:
@@ -170,20 +205,21 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     ship_package(pages.sparkSession)
     pages = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), "html")
-    wrappers = materialize(infer_wrappers(pages), "wrappers")
+
+    @F.arrow_udf("array<string>")
+    def chosen(wrappers: pa.Array) -> pa.Array:
+        return pa.array([article_paths(json.loads(wrapper.as_py())) for wrapper in wrappers], pa.list_(pa.string()))
+
+    articles = materialize(infer_wrappers(pages).select("host", chosen("wrapper").alias("article")), "articles")
 
     @F.arrow_udf("string")
-    def extract(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
-        known: dict[str, set] = {}
+    def extract(htmls: pa.Array, articles: pa.Array) -> pa.Array:
         texts = []
-        for html, wrapper in zip(htmls.to_pylist(), wrappers.to_pylist()):
-            paths = known.get(wrapper)
-            if paths is None:
-                paths = known[wrapper] = set(article_paths(json.loads(wrapper)))
-            slots = text_slots(html or "")
+        for html, paths in zip(htmls, articles):
+            paths, slots = set(paths.as_py()), text_slots(html.as_py() or "")
             own = paths if any(path in paths for path, _ in slots) else set(article_paths(page_wrapper(slots)))
             texts.append(" ".join(text for path, text in slots if path in own))
         return pa.array(texts, pa.string())
 
-    return (pages.join(bounded_broadcast(wrappers), "host")
-            .select("page_id", "url", extract("html", "wrapper").alias("text")))
+    return (pages.join(bounded_broadcast(articles), "host")
+            .select("page_id", "url", extract("html", "article").alias("text")))
