@@ -216,13 +216,13 @@ def find_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one row per group of near duplicates, the one with the smallest doc_id, and all its columns.
 
-    Texts without words belong to no group and stay; repeated rows count once.
+    Texts without words belong to no group and stay; repeated rows count once. Columns may have any names.
     """
     found = find_groups(docs, percent)
     each = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
     grouped = found.filter(F.col("component").isNotNull()).groupBy("component").agg(F.min(each).alias("kept")).select("kept.*")
     kept = (grouped.unionByName(found.filter(F.col("component").isNull()).select(each.alias("kept")).select("kept.*").distinct())
             .select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")))
-    rows = docs.withColumn("kept_key", F.xxhash64("text"))
-    return (rows.join(kept, rows["doc_id"].eqNullSafe(kept["kept_id"]) & (rows["kept_key"] == kept["kept_key"]), "left_semi")
-            .dropDuplicates(["doc_id", "kept_key"]).select(*docs.columns))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("key"), F.struct("*").alias("document"))
+    return (rows.join(kept, rows["doc_id"].eqNullSafe(kept["kept_id"]) & (rows["key"] == kept["kept_key"]), "left_semi")
+            .dropDuplicates(["doc_id", "key"]).select("document.*"))
