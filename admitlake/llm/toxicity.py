@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from ..session import materialize, ship_package
 from .textbatch import NOT_ALPHANUMERIC, split_words, text_chunks, word_hash
 
 # Terms that name a group of people; within one kind each may stand for any other.
@@ -28,8 +28,9 @@ IDENTITY_TERMS = {
 }
 
 MAX_TRAINING_TEXTS = 20_000
-MAX_FEATURES = 4096
+# Words in fewer texts, or whose share of toxic texts differs by fewer standard deviations, say nothing.
 MIN_TEXTS = 5
+MIN_SURPRISE = 3
 SWAP_PENALTY = 1.0
 RIDGE = 5e-5
 STEPS = 400
@@ -63,6 +64,9 @@ def fit_toxicity(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> To
     At most ``max_texts`` rows are used, chosen by a hash of the text; copies of a
     text count once. Rows without a label are left out, a missing text is an empty
     one. Without any labelled row the model scores every text 0.5.
+
+    The words that tell something about the label are found in Spark, and only the
+    numbers of those in each text reach the driver.
     """
     ship_package(labelled.sparkSession)
 
@@ -70,42 +74,42 @@ def fit_toxicity(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> To
     def words_of(texts: pa.Array) -> pa.Array:
         return pa.array([x.view(np.int64) for x in distinct_words(texts)], pa.list_(pa.int64()))
 
-    sample = (labelled.filter(F.col("label").isNotNull())
-              .select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
-              .orderBy(F.xxhash64("text"), "label").limit(max_texts)
-              .select("label", words_of("text").alias("words")).toArrow())
-    seen = {}
-    for label, words in zip(sample["label"].to_pylist(), _lists(sample["words"])):
-        seen[words.tobytes()] = max(label, seen.get(words.tobytes(), 0))
-    labels = np.fromiter(seen.values(), float, len(seen))
-    return _fit([np.frombuffer(w, np.uint64) for w in seen], labels)
-
-
-def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
-    out = []
-    for part in column.chunks:
-        ends, values = part.offsets.to_numpy(), part.values.to_numpy()
-        out += [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
-    return out
-
-
-def _fit(texts: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
-    if not len(labels):
+    sample = materialize(
+        labelled.filter(F.col("label").isNotNull())
+        .select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
+        .orderBy(F.xxhash64("text"), "label").limit(max_texts).select("label", words_of("text").alias("words"))
+        .groupBy("words").agg(F.max("label").alias("label")), "toxicity_sample")
+    texts, toxic = sample.agg(F.count(F.lit(1)), F.sum("label")).first()
+    if not texts:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
-    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    vocabulary, word = np.unique(np.concatenate(texts), return_inverse=True)
-    identity = {t: word_hash(t) for kind in IDENTITY_TERMS.values() for t in kind}
 
-    # Keep the words whose presence says most about the label, and every identity term.
+    # A word counts if the share of toxic texts with it is further from the usual one than chance explains.
+    rate = min(max(toxic / texts, 1e-6), 1 - 1e-6)
+    surprise = F.abs(F.col("toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * (rate * (1 - rate)))
+    telling = (sample.select("label", F.explode("words").alias("word"))
+               .groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic"))
+               .filter((F.col("n") >= MIN_TEXTS) & (surprise > MIN_SURPRISE)).select("word").toArrow()["word"].to_numpy())
+    identity = [word_hash(t) for kind in IDENTITY_TERMS.values() for t in kind]
+    features = np.union1d(telling.astype(np.int64).view(np.uint64), np.array(identity, np.uint64))
+
+    @F.arrow_udf("array<int>")
+    def places(words: pa.Array) -> pa.Array:
+        values, ends = words.flatten().to_numpy(zero_copy_only=False).view(np.uint64), words.offsets.to_numpy()
+        place = np.minimum(np.searchsorted(features, values), len(features) - 1)
+        known = features[place] == values
+        kept = np.concatenate([[0], np.cumsum(known)])[ends - ends[0]]
+        return pa.ListArray.from_arrays(pa.array(kept, pa.int32()), pa.array(place[known], pa.int32()))
+
+    rows = sample.select("label", places("words").alias("places")).toArrow()
+    sizes = rows["places"].combine_chunks().value_lengths().to_numpy()
+    return _fit(features, np.repeat(np.arange(len(sizes)), sizes), rows["places"].combine_chunks().flatten().to_numpy(),
+                rows["label"].to_numpy().astype(float))
+
+
+def _fit(features: np.ndarray, row: np.ndarray, column: np.ndarray, labels: np.ndarray) -> ToxicityModel:
+    """Weights of ``features`` from texts given as pairs of text (``row``) and feature (``column``)."""
+    identity = {t: word_hash(t) for kind in IDENTITY_TERMS.values() for t in kind}
     rate = min(max(labels.mean(), 1e-6), 1 - 1e-6)
-    n = np.bincount(word, minlength=len(vocabulary))
-    positive = np.bincount(word, labels[row], minlength=len(vocabulary))
-    evidence = np.where(n >= MIN_TEXTS, np.abs(positive - n * rate) / np.sqrt(np.maximum(n, 1) * rate * (1 - rate)), 0)
-    best = np.argsort(-evidence, kind="stable")[:MAX_FEATURES]
-    features = np.union1d(vocabulary[best[evidence[best] > 3]], np.array(list(identity.values()), np.uint64))
-    place = np.searchsorted(features, vocabulary)
-    known = features[np.minimum(place, len(features) - 1)] == vocabulary
-    row, column = row[known[word]], place[word[known[word]]]
 
     # One swap for each labelled text with an identity term and each other term of its kind.
     present = np.bincount(column, minlength=len(features))
