@@ -14,8 +14,8 @@ import os
 import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from typing import NamedTuple
-from uuid import uuid4
 
 import pyarrow as pa
 import regex
@@ -33,16 +33,15 @@ SAMPLE_TEXTS = 4096
 SAMPLE_TASKS = 8
 FREQUENT_PIECES = 1 << 16
 # A worker forgets what it learned beyond so many pieces; longer pieces are never kept.
-CACHED_PIECES = 1 << 19
+CACHED_PIECES = 1 << 18
 CACHED_CHARS = 64
 # Texts beyond this length are cut piece by piece instead of all at once.
 LONG_TEXT = 1 << 20
 
 
 class TokenTable(NamedTuple):
-    """A tokenizer's definition, the token counts of frequent pieces, and a name for both."""
+    """A tokenizer's definition and the token counts of frequent pieces."""
 
-    name: str
     definition: str
     lengths: dict[str, int]
 
@@ -56,11 +55,22 @@ class PieceLengths(dict):
 
     def __init__(self, definition: str, known: dict[str, int]) -> None:
         super().__init__(known)
+        self.definition = definition
         self.known = known
-        self.whole = Tokenizer.from_str(definition)
-        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
         self.piece = Tokenizer.from_str(definition)
         self.piece.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.special = [t.content for t in self.piece.get_added_tokens_decoder().values()]
+
+    @cached_property
+    def whole(self) -> Tokenizer:
+        """The tokenizer as defined, for the few texts that cannot be counted piece by piece."""
+        return Tokenizer.from_str(self.definition)
+
+    def learn(self, known: dict[str, int]) -> None:
+        """Start again from the counts of these pieces."""
+        self.clear()
+        self.update(known)
+        self.known = known
 
     def __missing__(self, piece: str) -> int:
         # The pattern and the tokenizer may disagree on what such a character is.
@@ -69,8 +79,7 @@ class PieceLengths(dict):
         n = len(self.piece.encode(piece, add_special_tokens=False))
         if len(piece) <= CACHED_CHARS:
             if len(self) >= CACHED_PIECES:
-                self.clear()
-                self.update(self.known)
+                self.learn(self.known)
             self[piece] = n
         return n
 
@@ -89,15 +98,16 @@ def pieces(text: str) -> Iterable[str]:
     return PIECE.findall(text) if len(text) < LONG_TEXT else (m[0] for m in PIECE.finditer(text))
 
 
-_WORKER: dict[str, PieceLengths] = {}
+_WORKER: list[PieceLengths] = []
 
 
 def worker_lengths(table: TokenTable) -> PieceLengths:
     """This worker's lengths for ``table``, kept from task to task."""
-    if table.name not in _WORKER:
-        _WORKER.clear()
-        _WORKER[table.name] = PieceLengths(table.definition, table.lengths)
-    return _WORKER[table.name]
+    if not _WORKER or _WORKER[0].definition != table.definition:
+        _WORKER[:] = [PieceLengths(table.definition, table.lengths)]
+    elif _WORKER[0].known is not table.lengths:
+        _WORKER[0].learn(table.lengths)
+    return _WORKER[0]
 
 
 def read_tokenizer(path: str) -> str:
@@ -143,7 +153,7 @@ def frequent_lengths(docs: DataFrame, path: str, max_texts: int = SAMPLE_TEXTS,
             known[piece] = lengths[piece]
         except UnknownCharacter:
             continue
-    return TokenTable(uuid4().hex, definition, known)
+    return TokenTable(definition, known)
 
 
 def token_count(docs: DataFrame, table: TokenTable, text: str | Column = "text") -> Column:
