@@ -33,6 +33,8 @@ COVERED_PERCENT = 80
 
 SHARD_BITS = 2
 SHARDS = 1 << SHARD_BITS
+# Shards count phrases by the first bits of their keys, and fewer of these make the marks.
+KEY_BITS = 36
 MARK_BITS = 27
 # Bits in one stored part of the mark field (4 KB).
 PART_BITS = 15
@@ -95,15 +97,14 @@ def mine_shards(docs: DataFrame, marks: np.ndarray, length: int, min_count: int)
                 words = split_words(chunk, WORD_ENDS)
                 row = chunk.first + words.row
                 *_, (place, keys) = phrases(words, joined_words(chunk, words), language[row], shared.value, length)
-                # The last bits of a key tell the shard; marks use the first ones.
-                found.append(keys >> np.uint64(SHARD_BITS) << np.uint64(SHARD_BITS) | shard[row[place]])
+                found.append(keys >> np.uint64(64 - KEY_BITS) << np.uint64(SHARD_BITS) | shard[row[place]])
                 size += len(keys)
                 if size >= BLOCK_PHRASES:
                     yield _count_keys(found)
                     found, size = [], 0
         yield _count_keys(found)
 
-    place = F.shiftrightunsigned("key", 64 - MARK_BITS)
+    place = F.shiftright("key", KEY_BITS + SHARD_BITS - MARK_BITS)
     parts = (docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
              .filter(F.col("n") >= -(-min_count // SHARDS))
              .groupBy(F.shiftright(place, PART_BITS).alias("part"))
