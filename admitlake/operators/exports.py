@@ -294,12 +294,16 @@ def coerce_and_check(files: DataFrame) -> DataFrame:
     return recs.select("file_id", "pos", F.col("reason").isNull().alias("accepted"), "reason", *SCORE_COLUMNS)
 
 
+def rejected_records(checked: DataFrame) -> DataFrame:
+    """(file_id, reason, pos) of the ``checked_records`` that fail the key or score checks."""
+    return checked.where(F.col("reason").isNotNull()).select("file_id", "reason", "pos")
+
+
 def quarantine(files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """(file_id, reason, pos, line_no): rejected records, malformed JSON Lines lines and
     files without any record. ``parsed`` is ``parse_files(files)`` when already at hand."""
     parsed = parse_files(files) if parsed is None else parsed
-    rejected = checked_records(parsed).where(F.col("reason").isNotNull()).select(
-        "file_id", "reason", "pos", F.lit(None).cast("int").alias("line_no"))
+    rejected = rejected_records(checked_records(parsed)).withColumn("line_no", F.lit(None).cast("int"))
     malformed = parsed.select("file_id", F.explode(F.filter("lines", lambda x: ~is_object(x["value"]))).alias("x")) \
         .select("file_id", F.lit("malformed_line").alias("reason"), F.lit(None).cast("int").alias("pos"),
                 F.col("x.line_no").cast("int").alias("line_no"))

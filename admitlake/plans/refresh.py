@@ -19,6 +19,7 @@ from ..operators.standardize import standardize_texts
 from ..schemas import APPLICANT_COLUMNS, EXTRACTED_COLUMNS, SCORE_COLUMNS
 from ..session import fresh_path, materialize
 from ..sources import applicants_table as A
+from ..sources.sinks import keep_rejects, write_jsonl
 
 
 def new_rows(records: DataFrame, stored: DataFrame, universities: DataFrame, programs: DataFrame,
@@ -89,7 +90,7 @@ def refresh(spark: SparkSession, pages: DataFrame, table_path: str, universities
     """Refresh the table at ``table_path`` from ``pages`` and return the appended rows.
 
     Known ids are those of the table before the run; running it again on the
-    same pages adds nothing.
+    same pages adds nothing, neither to the table nor to the quarantine.
     """
     stored = A.read_table(spark, table_path)
     # Only the stored ids linked from these pages matter for their novelty, and
@@ -104,7 +105,7 @@ def refresh(spark: SparkSession, pages: DataFrame, table_path: str, universities
     records = materialize(X.extract_applicants(fetches, keep=["crawl_id", "page"]), "refresh_records")
     rows, quarantined = new_rows(records, stored, universities, programs,
                                  ["crawl_id", "page", "fetch_id", "head_pos"])
-    quarantined.write.mode("append").parquet(quarantine_path)
+    keep_rejects(quarantined, quarantine_path)
     return load_new_rows(spark, rows, table_path)
 
 
@@ -112,7 +113,6 @@ def full_crawl_enrich(spark: SparkSession, pages: DataFrame, universities: DataF
                       output: str) -> DataFrame:
     """Extract every fetched page, standardize every record, write enriched JSON Lines
     with the fourteen record keys, and return the records read back."""
-    from ..sources.sinks import write_jsonl
     records = materialize(X.extract_applicants(pages), "crawl_records")
     names = standardize_texts(records.select(F.coalesce(F.col("program"), F.lit("")).alias("program_text")),
                               universities, programs)

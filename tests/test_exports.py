@@ -112,6 +112,10 @@ def test_keyed_loads(spark):
     with pytest.raises(E.RejectedRecords):
         export_jobs.append_batch(spark, files, table, on_reject="fail")
     assert A.read_table(spark, table).count() == 4
+    rejects = os.path.join(folder, "rejects")
+    for _ in range(2):
+        assert export_jobs.append_batch(spark, files, table, on_reject="skip", rejects_path=rejects).count() == 3
+        assert [tuple(r) for r in spark.read.parquet(rejects).collect()] == [(1, "bad_score", 1)]
 
 
 def test_batch_keys_follow_file_and_position_order(spark, data_dir):
