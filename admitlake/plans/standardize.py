@@ -69,11 +69,11 @@ def parse_model_replies(spark: SparkSession, folder: str) -> DataFrame:
     return M.parse_model_replies(_t(spark, folder, "model_replies"))
 
 
-def standardize_with_replies(spark: SparkSession, folder: str) -> DataFrame:
-    """Names from stored model replies, conformed to the dictionaries."""
-    parsed = M.parse_model_replies(_t(spark, folder, "model_replies"))
-    progs = S.normalize_program(parsed, _t(spark, folder, "program_names"), column="std_program")
-    unis = S.normalize_university(parsed, _t(spark, folder, "university_names"), column="std_university")
+def conform_replies(replies: DataFrame, universities: DataFrame, programs: DataFrame) -> DataFrame:
+    """(reply_id, llm_generated_program, llm_generated_university): the names in model replies, conformed to the dictionaries."""
+    parsed = M.parse_model_replies(replies)
+    progs = S.normalize_program(parsed, programs, column="std_program")
+    unis = S.normalize_university(parsed, universities, column="std_university")
     return (parsed.join(progs.withColumnRenamed("name", "std_program")
                         .withColumnRenamed("normalized", "llm_generated_program"), "std_program", "left")
             .join(unis.withColumnRenamed("name", "std_university")
@@ -81,6 +81,11 @@ def standardize_with_replies(spark: SparkSession, folder: str) -> DataFrame:
             .select("reply_id", "llm_generated_program", "llm_generated_university"))
 
 
+def standardize_with_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Names from stored model replies, conformed to the dictionaries."""
+    return conform_replies(_t(spark, folder, "model_replies"), _t(spark, folder, "university_names"), _t(spark, folder, "program_names"))
+
+
 def infer_names(spark: SparkSession, folder: str) -> DataFrame:
     """Model inference over the distinct program texts (rule path when no model is configured)."""
     return M.infer_names(_t(spark, folder, "applicants")).select(
