@@ -8,6 +8,8 @@ import pytest
 
 from admitlake.llm import queries
 
+from corpus_rows import texts_with_phone_numbers
+
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "benchmark": "item_id string, text string",
@@ -52,6 +54,13 @@ def test_digests(spark):
     assert (leaks[2].n_words, leaks[2].n_hit, leaks[2].items_sha256, leaks[2].contaminated) == (0, 0, digest(""), False)
 
 
+def test_learned_spans_are_listed_but_not_counted(spark):
+    folder = stored(spark, documents=[(i, text, "en", "s", 0) for i, text in enumerate(texts_with_phone_numbers())])
+    for row in queries.find_private_spans(spark, folder).collect():
+        assert row.n_phone == (row.doc_id % 3 == 0) and row.spans.count("phone:") == 1
+        assert (row.base_sha256 == digest(row.spans)) == (row.n_phone == 1)
+
+
 def test_url_parts(spark):
     urls = {"HTTP://WWW.Example.com/en/A?b#c": ("www.example.com", "/en/A", "www.example.com/en/"), "https://x.com?q=/a": ("x.com", "", None),
             "http://shop.example.com/en/1": ("shop.example.com", "/en/1", "example.com/en/"), "no scheme": ("", "", None), None: ("", "", None),
