@@ -1,5 +1,6 @@
 """Extraction: rendered result pages give back the rows they were rendered from."""
 
+import pyarrow as pa
 
 from admitlake.operators import extract as X
 from admitlake.operators import incremental as I
@@ -128,3 +129,12 @@ def test_long_page_pairs_every_second_row(spark):
     html = "<table>" + "<tr><td>a</td><td>b</td><td>c</td><td>d</td><td>e</td></tr>" * 4000 + "</table>"
     got = X.assemble_records(_pages(spark, [html])).orderBy("head_pos").collect()
     assert [(r.head_pos, r.detail_pos) for r in got] == [(i, i + 1) for i in range(0, 4000, 2)]
+
+
+def test_many_pages_are_parsed_in_small_parts():
+    html = page([r for result in RESULTS for r in render(result)] * 20)
+    batch = pa.RecordBatch.from_pydict({"fetch_id": list(range(500)), "html": [html, None, "", html, html] * 100})
+    parts = list(X._parse_batches(["fetch_id"], True)([batch]))
+    assert max(part.num_rows for part in parts) * len(html) * 3 / 5 < 1.1 * X.PARSED_BYTES
+    assert [i for part in parts for i in part.column("fetch_id").to_pylist()] == list(range(500))
+    assert [len(rows) for rows in parts[0].column("rows").to_pylist()[:5]] == [161, 0, 0, 161, 161]
