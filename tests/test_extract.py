@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 
+from admitlake.functions import html_rows
 from admitlake.operators import extract as X
 from admitlake.operators import incremental as I
 
@@ -138,3 +139,15 @@ def test_many_pages_are_parsed_in_small_parts():
     assert max(part.num_rows for part in parts) * len(html) * 3 / 5 < 1.1 * X.PARSED_BYTES
     assert [i for part in parts for i in part.column("fetch_id").to_pylist()] == list(range(500))
     assert [len(rows) for rows in parts[0].column("rows").to_pylist()[:5]] == [161, 0, 0, 161, 161]
+
+
+def test_plain_pages_are_read_as_by_the_standard_parser(monkeypatch):
+    pages = [page([r for result in RESULTS for r in render(result)], indent) for indent in (False, True)]
+    pages += ["<title>a&amp;b</title><TR><td CLASS=\"a  b\" hidden>x &lt y<br/><td/><!-- <tr> --><script>&amp;</script></tr>z &am",
+              "<tr><td><p>1<div>2</p>3</td></tr></table><tr><a href=\"?a&amp;b\">"]
+    # Not plain, or cut off.
+    others = ["<tr><td a=b>1 < 2</td>", "<tr><script>'<td>'</script><td", "<tr><!-- a -- b --><td>", "<tr><td></ td>"]
+    plain = {html: [html_rows._plain_rows(html, detail) for detail in (True, False)] for html in pages + others}
+    assert all(plain[html][0] for html in pages) and all(plain[html] == [None, None] for html in others)
+    monkeypatch.setattr(html_rows, "_plain_rows", lambda html, detail: None)
+    assert all(plain[html] == [html_rows.table_rows(html, detail) for detail in (True, False)] for html in pages)
