@@ -17,6 +17,18 @@ def test_spread_only_widens_narrow_inputs(spark):
     assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
 
 
+def test_spread_deals_out_a_file_that_one_task_would_read(spark, tmp_path):
+    spark.range(1000).coalesce(1).write.parquet(str(tmp_path / "one"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        stored = spark.read.parquet(str(tmp_path / "one"))
+        assert stored.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+        assert max(map(len, spread(stored).rdd.glom().collect())) < 300
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_broadcast_needs_both_bounds(spark):
     small = spark.createDataFrame([(i, "x" * 10) for i in range(10)], "k int, `v.w` string")
     assert _hinted(bounded_broadcast(small))
