@@ -194,3 +194,15 @@ def test_conform_matches_python_model(spark, data_dir, scale):
     assert set(got) == positions
     for k, v in want.items():
         assert got[k] == v, k
+
+
+def test_quarantine_job_parses_every_file_once(spark, tmp_path, monkeypatch):
+    content = b'{"program": 1}\n{broken\n'
+    spark.createDataFrame([(1, bytearray(content)), (2, bytearray(b"[]"))], "file_id bigint, content binary") \
+        .write.parquet(str(tmp_path / "export_files.parquet"))
+    read, quarantine = [], E.quarantine
+    monkeypatch.setattr(E, "quarantine", lambda files, parsed=None: read.extend(parsed.inputFiles()) or quarantine(files, parsed))
+    found = export_jobs.quarantine_bad_exports(spark, str(tmp_path)).collect()
+    assert sorted((r.file_id, r.reason, r.line_no or 0) for r in found) == [
+        (1, "malformed_line", 2), (1, "missing_key", 0), (2, "no_records", 0)]
+    assert read and all("parsed_exports" in path for path in read)
