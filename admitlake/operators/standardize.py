@@ -145,10 +145,13 @@ def best_matches(names: DataFrame, dictionary: DataFrame, cutoff: float) -> Data
 
 
 def _conform(prepared: DataFrame, dictionary: DataFrame, cutoff: float) -> DataFrame:
-    """(name, p) -> (name, p, normalized): exact dictionary name, else best fuzzy match, else p."""
+    """(name, p) -> (name, p, normalized): exact dictionary name, else best fuzzy match, else p.
+
+    The prepared names are read several times below, so they are written once.
+    """
     canon = bounded_broadcast(clean_names(dictionary).select(F.col("name").alias("p"),
                                                              F.lit(True).alias("exact")))
-    flagged = prepared.join(canon, "p", "left")
+    flagged = materialize(prepared.join(canon, "p", "left"), "prepared_names")
     misses = flagged.where(F.col("exact").isNull()).select(F.col("p").alias("name")).distinct()
     fuzzy = best_matches(misses, dictionary, cutoff).select(F.col("name").alias("p"), "best_match")
     return (flagged.join(fuzzy, "p", "left")

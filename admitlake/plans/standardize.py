@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import replies as M
 from ..operators import standardize as S
-from ..session import fresh_path
+from ..session import fresh_path, materialize
 from ..sources import dictionaries as D
 from ..sources.tables import read_table
 
@@ -71,7 +71,8 @@ def parse_model_replies(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_replies(replies: DataFrame, universities: DataFrame, programs: DataFrame) -> DataFrame:
     """(reply_id, llm_generated_program, llm_generated_university): the names in model replies, conformed to the dictionaries."""
-    parsed = M.parse_model_replies(replies)
+    # Read four times below, so every reply is parsed once.
+    parsed = materialize(M.parse_model_replies(replies), "parsed_replies")
     progs = S.normalize_program(parsed, programs, column="std_program")
     unis = S.normalize_university(parsed, universities, column="std_university")
     return (parsed.join(progs.withColumnRenamed("name", "std_program")

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 from admitlake.plans.inference import infer_missing_names
+from admitlake.plans.standardize import conform_replies
 
 
 def test_model_is_asked_only_about_texts_without_a_reply(spark):
@@ -46,3 +47,14 @@ def test_model_is_asked_only_about_texts_without_a_reply(spark):
     assert len(lines) - len(built) == 43
     stored = spark.read.parquet(replies)
     assert stored.count() == stored.select("reply_id").distinct().count() == 4 + 43
+
+
+def test_replies_and_names_are_prepared_once(spark):
+    """The names are joined from written tables: neither the parsing nor the title case is left in the plan."""
+    replies = spark.createDataFrame([(1, "maths", '{"standardized_program": "Mathematic"}'), (2, "art, south", "no")],
+                                    "reply_id bigint, program_text string, reply string")
+    names = spark.createDataFrame([(1, "Physics")], "line_no bigint, name string")
+    found = conform_replies(replies, names, names)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan and "initcap" not in plan
+    assert sorted(map(tuple, found.collect())) == [(1, "Mathematics", "Unknown"), (2, "Art", "South")]
