@@ -2,9 +2,14 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
-from admitlake.llm.phrases import mine_phrases
+import numpy as np
+import pyarrow as pa
+
+from admitlake.llm.phrases import WORD_ENDS, mine_phrases
+from admitlake.llm.textbatch import HASHED_BYTES, split_words, text_chunks, word_hash
 
 
 def expected(rows, min_count, top):
@@ -45,3 +50,20 @@ def test_phrases_match_counts(spark):
         assert sorted(tuple(r) for r in mine_phrases(docs, min_count, top=top).collect()) == sorted(want)
         assert len(want) > 20
     assert mine_phrases(docs.limit(0)).count() == 0
+
+
+def test_splitting_words_takes_little_memory():
+    """Words of any length get the hash of their letters, in a few times the space of the text."""
+    long = "x" * (2 * HASHED_BYTES + 5)
+    texts = ["some words, and more", long, "", f"a {long}b c"] + ["one two three four five"] * 100_000
+    chunk = next(text_chunks(pa.array(texts), size=1 << 22))
+    tracemalloc.start()
+    try:
+        words = split_words(chunk, WORD_ENDS)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 24 * len(chunk.data)
+    expected = [word for text in texts for word in re.findall(r"[^ ,]+", text)]
+    hashes = {word: word_hash(word) for word in set(expected)}
+    assert np.array_equal(words.hash, np.array([hashes[word] for word in expected]))
